@@ -30,9 +30,7 @@ def clean_col(text) -> Column:
 
 def code_point_col(ch) -> Column:
     """Unicode code point of a one-character string (supplementary planes included)."""
-    c = _col(ch)
-    hex_utf32 = F.hex(F.encode(c, "UTF-32BE"))
-    return F.conv(hex_utf32, 16, 10).cast("int")
+    return F.ascii(_col(ch)).cast("int")
 
 
 def script_of_char(ch) -> Column:

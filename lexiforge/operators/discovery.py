@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from lexiforge.operators.blocking import assign_blocks
 from lexiforge.operators.lexicon import merge_lexicons, select_words
 from lexiforge.operators.ngrams import (
+    SLOT,
     context_pieces,
     default_partitions,
     ngram_grams,
@@ -68,7 +69,10 @@ class WordDiscovery:
             corpus = corpus.withColumn(WHOLE_TEXT, F.lit(0))
             groups = [WHOLE_TEXT]
         self.groups = groups
-        self.stat_scope = groups if whole_corpus else [*groups, "block_id"]
+        # Scope of each statistic: a block (with its internal partition slot),
+        # or the whole text of a group.
+        self.stat_scope = groups if whole_corpus else [*groups, SLOT, "block_id"]
+        self.block_scope = [*groups, "block_id"]
         self.corpus = corpus
         self.pieces = assign_blocks(
             corpus, self.order, params.block_bytes, scope=groups, text=text,
@@ -84,7 +88,7 @@ class WordDiscovery:
 
     def occurrences(self, with_position: bool = True) -> DataFrame:
         occ = ngram_occurrences(self.context, self.groups, self.params.max_len, with_position=with_position)
-        return occ.drop("block_id") if self.whole_corpus else occ
+        return occ.drop("block_id", SLOT) if self.whole_corpus else occ
 
     # -- counts and scores ------------------------------------------------
     @cached_property
@@ -125,6 +129,10 @@ class WordDiscovery:
         """``stat_scope, word, freq``: the words of each text."""
         return select_words(self.freedom, self.stat_scope, self.params.min_freedom)
 
+    def public(self, df: DataFrame) -> DataFrame:
+        """Drop the internal columns from a stage's output."""
+        return df.drop(SLOT, WHOLE_TEXT)
+
     @cached_property
     def lexicon(self) -> DataFrame:
         """``groups, word, freq``: merged over the blocks where each word qualified."""

@@ -21,6 +21,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Internal column that places blocks on partitions; it is constant per block.
+SLOT = "_slot"
+
 
 def context_pieces(
     pieces: DataFrame,
@@ -41,15 +44,19 @@ def context_pieces(
 
     The pieces are hash-partitioned by block into ``n_partitions``
     (default ``spark.sql.shuffle.partitions``), a fixed count that adaptive
-    execution keeps, so that no task holds more than its share of blocks.
+    execution keeps.  The partition key is the internal ``_slot`` column,
+    which deals blocks round-robin so that no task holds two blocks while
+    another holds none; it is carried as a scope column.
     """
     L = int(max_len)
-    part = [*scope, "block_id"]
+    n_parts = n_partitions or default_partitions(pieces)
+    part = [*scope, SLOT, "block_id"]
     body = F.when(F.col("block_copies") == 1, F.col("clean")).otherwise(
         F.expr("repeat(clean, CAST(block_copies AS INT))")
     )
     p = (
         pieces.where(F.col("n_chars") > 0)
+        .withColumn(SLOT, slot_col(scope, n_parts, pieces.sparkSession))
         .select(
             *part,
             "char_start",
@@ -57,7 +64,7 @@ def context_pieces(
             (F.col("n_chars") * F.col("block_copies")).alias("n_body"),
             F.col("total_chars").alias("n_text"),
         )
-        .repartition(n_partitions or default_partitions(pieces), *part)
+        .repartition(n_parts, SLOT)
     )
     ordered = Window.partitionBy(*part).orderBy("char_start")
     whole = Window.partitionBy(*part)
@@ -86,7 +93,7 @@ def context_pieces(
     tiles = p.where(F.col("char_start") == F.col("block_start")).select(*part, "block_start", "block_end")
     left_carry = tiles.join(
         lasts, on=[*[tiles[s] == lasts[s] for s in scope], tiles["block_start"] == lasts["u_end"]], how="inner"
-    ).select(*[tiles[s] for s in scope], tiles["block_id"], F.col("u_last").alias("tile_left"))
+    ).select(*[tiles[s] for s in scope], tiles[SLOT], tiles["block_id"], F.col("u_last").alias("tile_left"))
     starts = firsts.withColumn("_bk", F.floor(F.col("u_start") / L))
     wants = tiles.select(
         *part, "block_end", F.explode(F.array(F.floor(F.col("block_end") / L), F.floor(F.col("block_end") / L) + 1)).alias("_bk")
@@ -115,6 +122,36 @@ def default_partitions(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
+_SLOT_KEYS: dict[tuple[int, int], list[int]] = {}
+
+
+def slot_keys(spark, n: int) -> list[int]:
+    """For each partition r of an ``n``-way hash partitioning, the smallest
+    non-negative long whose partition is r (Spark's Murmur3 placement).
+
+    Found by a tiny job over ``64 * n`` integers, once per session.
+    """
+    key = (id(spark), n)
+    if key not in _SLOT_KEYS:
+        probe = spark.range(0, 64 * n).select("id", F.expr(f"pmod(hash(id), {n})").alias("r"))
+        found = {row.r: row.x for row in probe.groupBy("r").agg(F.min("id").alias("x")).collect()}
+        if len(found) < n:
+            raise RuntimeError(f"could not place all {n} partitions")
+        _SLOT_KEYS[key] = [int(found[r]) for r in range(n)]
+    return _SLOT_KEYS[key]
+
+
+def slot_col(scope: Sequence[str], n: int, spark) -> F.Column:
+    """Partition key that deals a scope's blocks round-robin over ``n``
+    partitions: block b of a scope goes to partition (b + offset) mod n,
+    where the offset is a hash of the scope.  Blocks of one scope never
+    share a partition until every partition holds one."""
+    keys = slot_keys(spark, n)
+    offset = F.pmod(F.hash(*[F.col(c) for c in scope]), F.lit(n)) if scope else F.lit(0)
+    r = F.pmod(F.col("block_id") + offset, F.lit(n))
+    return F.element_at(F.array(*[F.lit(k).cast("long") for k in keys]), (r + 1).cast("int"))
+
+
 def _positions(ctx_pieces: DataFrame, keep: Sequence[str], max_len: int) -> DataFrame:
     L = int(max_len)
     x = ctx_pieces.select(
@@ -142,7 +179,7 @@ def ngram_occurrences(
     ``right_char``.  ``pos`` is 1-based within the block text.  A NULL
     neighbour is an edge of the text.
     """
-    keep = [*scope, "block_id"]
+    keep = [*scope, SLOT, "block_id"]
     x = _positions(ctx_pieces, keep, max_len)
     cols = [*keep]
     if with_position:
@@ -158,8 +195,8 @@ def ngram_occurrences(
 
 
 def ngram_grams(ctx_pieces: DataFrame, scope: Sequence[str], max_len: int) -> DataFrame:
-    """Only the grams (for counting): scope, ``block_id``, ``n_text``, ``gram``."""
-    keep = [*scope, "block_id", "n_text"]
+    """Only the grams (for counting): scope, ``_slot``, ``block_id``, ``n_text``, ``gram``."""
+    keep = [*scope, SLOT, "block_id", "n_text"]
     x = _positions(ctx_pieces, keep, max_len)
     return x.select(*keep, F.array_join(F.slice("_ch", F.col("_p"), F.col("_k")), "").alias("gram"))
 
@@ -170,3 +207,15 @@ def single_chars(ctx_pieces: DataFrame, scope: Sequence[str]) -> DataFrame:
     scope."""
     chars = ctx_pieces.select(*scope, F.explode(F.split("body", "")).alias("gram"))
     return chars.groupBy(*scope, "gram").agg(F.count(F.lit(1)).alias("freq"))
+
+
+def record_grams(records: DataFrame, keep: Sequence[str], min_len: int, max_len: int, text: str = "clean") -> DataFrame:
+    """Grams of length ``min_len..max_len`` inside each record's own text
+    (never across records): ``keep, gram``, one row per occurrence."""
+    x = records.where(F.length(text) >= min_len).select(*keep, F.split(text, "").alias("_ch"))
+    x = x.select("*", F.explode(F.sequence(F.lit(1), F.size("_ch") - int(min_len) + 1)).alias("_p"))
+    x = x.select(
+        "*",
+        F.explode(F.sequence(F.lit(int(min_len)), F.least(F.lit(int(max_len)), F.size("_ch") - F.col("_p") + 1))).alias("_k"),
+    )
+    return x.select(*keep, F.array_join(F.slice("_ch", F.col("_p"), F.col("_k")), "").alias("gram"))
