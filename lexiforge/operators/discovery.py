@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,6 +61,7 @@ class WordDiscovery:
         n_buckets: int | None = None,
     ) -> None:
         self.params = params
+        self._cached: list[DataFrame] = []
         self.n_partitions = default_partitions(corpus)
         self.order = list(order)
         self.whole_corpus = whole_corpus
@@ -86,8 +88,11 @@ class WordDiscovery:
             self.pieces, self.groups, self.params.max_len, span_blocks=self.whole_corpus, n_partitions=self.n_partitions
         )
 
-    def occurrences(self, with_position: bool = True) -> DataFrame:
-        occ = ngram_occurrences(self.context, self.groups, self.params.max_len, with_position=with_position)
+    def occurrences(self, with_position: bool = True, min_len: int = 1, start_filter: DataFrame | None = None) -> DataFrame:
+        occ = ngram_occurrences(
+            self.context, self.groups, self.params.max_len, with_position=with_position, min_len=min_len,
+            start_filter=start_filter, filter_scope=self.stat_scope,
+        )
         return occ.drop("block_id", SLOT) if self.whole_corpus else occ
 
     # -- counts and scores ------------------------------------------------
@@ -99,21 +104,58 @@ class WordDiscovery:
 
     @cached_property
     def frequent(self) -> DataFrame:
-        return frequent_ngrams(self.counts, self.params.min_count)
+        """Frequent grams, counted in two steps that prune exactly.
+
+        Grams of length 1 and 2 are counted everywhere.  A longer gram can
+        be frequent only if its first two characters are, so grams of
+        length 3 and more are cut only at positions whose first bigram is
+        frequent.  The result equals filtering :attr:`counts`.
+        """
+        p = self.params
+        short = self._keep(frequent_ngrams(
+            ngram_counts(ngram_grams(self.context, self.groups, min(2, p.max_len)), self.stat_scope, extra=["n_text"]),
+            p.min_count,
+        ))
+        if p.max_len <= 2:
+            return short
+        bigrams = short.where(F.length("gram") == 2).select(*self.stat_scope, F.col("gram").alias("_bi"))
+        longer = ngram_grams(
+            self.context, self.groups, p.max_len, min_len=3, start_filter=bigrams, filter_scope=self.stat_scope
+        )
+        long_freq = frequent_ngrams(ngram_counts(longer, self.stat_scope, extra=["n_text"]), p.min_count)
+        return short.unionByName(long_freq)
 
     @cached_property
     def cohesion(self) -> DataFrame:
         singles = None
         if self.whole_corpus:
             singles = single_chars(self.context, self.stat_scope)
-        return cohesion_scores(self.frequent, self.stat_scope, singles=singles)
+        return self._keep(cohesion_scores(self.frequent, self.stat_scope, singles=singles))
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        """Cache a small table that several later stages read, so the
+        counting behind it runs once.  A lost cached block is recomputed
+        from its lineage; :meth:`release` frees the cache."""
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._cached.append(df)
+        return df
+
+    def release(self) -> None:
+        """Drop the cached intermediate tables of this run."""
+        for df in self._cached:
+            df.unpersist()
+        self._cached.clear()
 
     @cached_property
     def candidates(self) -> DataFrame:
         return cohesive_candidates(self.cohesion, self.params.min_cohesion)
 
     def entropies_of(self, grams: DataFrame) -> DataFrame:
-        return neighbour_entropies(self.occurrences(with_position=False), grams, self.stat_scope)
+        """Entropies of ``grams`` (length >= 2).  Only start positions whose
+        first two characters begin one of ``grams`` are cut into grams."""
+        starts = grams.select(*self.stat_scope, F.substring("gram", 1, 2).alias("_bi")).distinct()
+        occ = self.occurrences(with_position=False, min_len=2, start_filter=starts)
+        return neighbour_entropies(occ, grams, self.stat_scope)
 
     @cached_property
     def entropies(self) -> DataFrame:

@@ -152,53 +152,110 @@ def slot_col(scope: Sequence[str], n: int, spark) -> F.Column:
     return F.element_at(F.array(*[F.lit(k).cast("long") for k in keys]), (r + 1).cast("int"))
 
 
-def _positions(ctx_pieces: DataFrame, keep: Sequence[str], max_len: int) -> DataFrame:
+# Positions per chunk when cutting grams: short chunks keep each
+# substring cheap (UTF-8 strings are walked from their start).
+CHUNK = 32
+EDGE = "\u0000"
+
+
+def gram_starts(ctx_pieces: DataFrame, keep: Sequence[str], max_len: int) -> DataFrame:
+    """One row per gram start position, with the chunk holding it.
+
+    Each piece's text, with its left neighbour (or an edge marker) in front
+    and its context behind, is cut by one linear regex pass into chunks of
+    ``CHUNK`` start positions plus one character before and ``max_len``
+    after.  Columns added: ``_chunk``, ``_j`` (chunk index) and ``_q``
+    (1-based index in the chunk of the position, from 2).
+    """
     L = int(max_len)
+    pattern = f"(?s)(?=(.{{1,{CHUNK + L + 1}}})).{{1,{CHUNK}}}"
+    ext = F.concat(F.coalesce(F.col("left"), F.lit(EDGE)), F.col("body"), F.col("ctx"))
     x = ctx_pieces.select(
-        *keep,
-        "char_start",
-        "block_start",
-        "n_body",
-        "left",
-        F.split(F.concat("body", "ctx"), "").alias("_ch"),
-    )
-    x = x.select("*", F.explode(F.sequence(F.lit(1), F.col("n_body").cast("int"))).alias("_p"))
-    x = x.select(
-        "*",
-        F.explode(F.sequence(F.lit(1), F.least(F.lit(L), F.size("_ch") - F.col("_p") + 1))).alias("_k"),
+        *keep, "char_start", "block_start", "n_body",
+        F.posexplode(F.regexp_extract_all(ext, F.lit(pattern), 1)).alias("_j", "_chunk"),
+    ).where(F.col("_j") * CHUNK < F.col("n_body"))
+    last_q = F.least(F.lit(CHUNK + 1), F.col("n_body") - F.col("_j") * CHUNK + 1)
+    return x.select("*", F.explode(F.sequence(F.lit(2), last_q.cast("int"))).alias("_q"))
+
+
+def gram_lengths(starts: DataFrame, max_len: int, min_len: int = 1) -> DataFrame:
+    """Explode each start into its grams of length ``min_len..max_len``
+    (``_k``), stopping at the end of the text."""
+    top_k = F.least(F.lit(int(max_len)), F.length("_chunk") - F.col("_q") + 1)
+    return starts.where(top_k >= int(min_len)).select(
+        "*", F.explode(F.sequence(F.lit(int(min_len)), top_k)).alias("_k")
     )
-    return x
+
+
+def start_bigram() -> F.Column:
+    return F.expr("substring(_chunk, _q, 2)")
+
+
+def _positions(ctx_pieces: DataFrame, keep: Sequence[str], max_len: int, min_len: int = 1) -> DataFrame:
+    return gram_lengths(gram_starts(ctx_pieces, keep, max_len), max_len, min_len)
+
+
+def _gram() -> F.Column:
+    return F.expr("substring(_chunk, _q, _k)")
 
 
 def ngram_occurrences(
-    ctx_pieces: DataFrame, scope: Sequence[str], max_len: int, with_position: bool = True
+    ctx_pieces: DataFrame,
+    scope: Sequence[str],
+    max_len: int,
+    with_position: bool = True,
+    min_len: int = 1,
+    start_filter: DataFrame | None = None,
+    filter_scope: Sequence[str] = (),
 ) -> DataFrame:
-    """Every gram of length 1..max_len with its neighbours.
+    """Every gram of length ``min_len..max_len`` with its neighbours.
+
+    Columns: scope, ``_slot``, ``block_id``, [``pos``], ``gram``,
+    ``left_char``, ``right_char``.  ``pos`` is 1-based within the block
+    text.  A NULL neighbour is an edge of the text.
 
-    Columns: scope, ``block_id``, [``pos``], ``gram``, ``left_char``,
-    ``right_char``.  ``pos`` is 1-based within the block text.  A NULL
-    neighbour is an edge of the text.
+    ``start_filter`` (``filter_scope`` columns and ``_bi``) keeps only the
+    start positions whose first two characters are listed, before any gram
+    is cut; ``min_len`` must then be at least 2.
     """
     keep = [*scope, SLOT, "block_id"]
-    x = _positions(ctx_pieces, keep, max_len)
+    starts = gram_starts(ctx_pieces, keep, max_len)
+    if start_filter is not None:
+        starts = starts.withColumn("_bi", start_bigram()).join(
+            start_filter.hint("shuffle_hash"), on=[*filter_scope, "_bi"], how="left_semi"
+        )
+    x = gram_lengths(starts, max_len, min_len)
     cols = [*keep]
     if with_position:
-        cols.append((F.col("char_start") - F.col("block_start") + F.col("_p")).alias("pos"))
+        cols.append((F.col("char_start") - F.col("block_start") + F.col("_j") * CHUNK + F.col("_q") - 1).alias("pos"))
+    left = F.expr("substring(_chunk, _q - 1, 1)")
+    right = F.expr("substring(_chunk, _q + _k, 1)")
     cols += [
-        F.array_join(F.slice("_ch", F.col("_p"), F.col("_k")), "").alias("gram"),
-        F.when(F.col("_p") == 1, F.col("left")).otherwise(F.element_at("_ch", F.col("_p") - 1)).alias("left_char"),
-        F.when(F.col("_p") + F.col("_k") <= F.size("_ch"), F.element_at("_ch", F.col("_p") + F.col("_k"))).alias(
-            "right_char"
-        ),
+        _gram().alias("gram"),
+        F.when(left != EDGE, left).alias("left_char"),
+        F.when(right != "", right).alias("right_char"),
     ]
     return x.select(*cols)
 
 
-def ngram_grams(ctx_pieces: DataFrame, scope: Sequence[str], max_len: int) -> DataFrame:
-    """Only the grams (for counting): scope, ``_slot``, ``block_id``, ``n_text``, ``gram``."""
+def ngram_grams(
+    ctx_pieces: DataFrame,
+    scope: Sequence[str],
+    max_len: int,
+    min_len: int = 1,
+    start_filter: DataFrame | None = None,
+    filter_scope: Sequence[str] = (),
+) -> DataFrame:
+    """Only the grams (for counting): scope, ``_slot``, ``block_id``,
+    ``n_text``, ``gram``; ``start_filter`` as in :func:`ngram_occurrences`."""
     keep = [*scope, SLOT, "block_id", "n_text"]
-    x = _positions(ctx_pieces, keep, max_len)
-    return x.select(*keep, F.array_join(F.slice("_ch", F.col("_p"), F.col("_k")), "").alias("gram"))
+    starts = gram_starts(ctx_pieces, keep, max_len)
+    if start_filter is not None:
+        starts = starts.withColumn("_bi", start_bigram()).join(
+            start_filter.hint("shuffle_hash"), on=[*filter_scope, "_bi"], how="left_semi"
+        )
+    x = gram_lengths(starts, max_len, min_len)
+    return x.select(*keep, _gram().alias("gram"))
 
 
 def single_chars(ctx_pieces: DataFrame, scope: Sequence[str]) -> DataFrame:

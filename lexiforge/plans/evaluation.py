@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lexiforge.params import WordParams
 from lexiforge.plans.ad_words import ad_discovery, discover_words
-from lexiforge.plans.reports import _grid_frame, _grid_lexicons
+from lexiforge.plans.reports import _grid_lexicons
 from lexiforge.sources.corpora import table
 
 
@@ -21,34 +21,29 @@ def latest_labels(known_words: DataFrame) -> DataFrame:
     )
 
 
-def _scores(lexicon: DataFrame, labels: DataFrame, keys: list[str]) -> DataFrame:
-    """Per ``keys``: n_lexicon, n_labeled, tp, fp, fn."""
-    joined = lexicon.join(labels, "word", "left")
-    per = joined.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n_lexicon"),
-        F.count("label").alias("n_labeled"),
-        F.count(F.when(F.col("label") == 1, True)).alias("tp"),
-        F.count(F.when(F.col("label") == 0, True)).alias("fp"),
+def _confusion(lexicon: DataFrame, labels: DataFrame, keys: list[str]) -> DataFrame:
+    """Per ``keys``: n_lexicon, n_labeled, tp, fp, fn, from one full outer
+    join of lexicon words with labelled words on (keys, word)."""
+    lex = lexicon.select(*keys, "word", F.lit(True).alias("_in"))
+    j = lex.join(labels, [*keys, "word"], "full_outer")
+    in_lex = F.col("_in").isNotNull()
+    return j.groupBy(*keys).agg(
+        F.count(F.when(in_lex, True)).alias("n_lexicon"),
+        F.count(F.when(in_lex & F.col("label").isNotNull(), True)).alias("n_labeled"),
+        F.count(F.when(in_lex & (F.col("label") == 1), True)).alias("tp"),
+        F.count(F.when(in_lex & (F.col("label") == 0), True)).alias("fp"),
+        F.count(F.when(~in_lex & (F.col("label") == 1), True)).alias("fn"),
     )
-    return per
 
 
 def evaluate_lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Precision and recall of the blocked ad lexicon over labelled words."""
-    labels = latest_labels(table(spark, tables_dir, "known_words"))
-    lex = discover_words(spark, tables_dir).select("word")
-    positives = labels.agg(F.count(F.when(F.col("label") == 1, True)).alias("_pos"))
-    per = _scores(lex.withColumn("_k", F.lit(0)), labels, ["_k"])
-    base = positives.withColumn("_k", F.lit(0)).join(per, "_k", "left")
-    tp = F.coalesce(F.col("tp"), F.lit(0))
-    fp = F.coalesce(F.col("fp"), F.lit(0))
-    fn = F.col("_pos") - tp
-    return base.select(
-        F.coalesce(F.col("n_lexicon"), F.lit(0)).cast("long").alias("n_lexicon"),
-        F.coalesce(F.col("n_labeled"), F.lit(0)).cast("long").alias("n_labeled"),
-        tp.cast("long").alias("tp"),
-        fp.cast("long").alias("fp"),
-        fn.cast("long").alias("fn"),
+    labels = latest_labels(table(spark, tables_dir, "known_words")).withColumn("_all", F.lit(0))
+    lex = discover_words(spark, tables_dir).select("word").withColumn("_all", F.lit(0))
+    c = _confusion(lex, labels, ["_all"])
+    tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
+    return c.select(
+        *[F.col(x).cast("long").alias(x) for x in ("n_lexicon", "n_labeled", "tp", "fp", "fn")],
         F.when(tp + fp > 0, tp / (tp + fp)).cast("double").alias("precision"),
         F.when(tp + fn > 0, tp / (tp + fn)).cast("double").alias("recall"),
     )
@@ -62,19 +57,13 @@ TUNE_FREEDOM = (1.0, 1.5, 1.9, 2.0, 2.1, 2.5)
 def tune_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """F1 of every threshold pair against the labels; the best pair is chosen."""
     pairs = [(c, f) for c in TUNE_COHESION for f in TUNE_FREEDOM]
+    grid = F.array(*[F.struct(F.lit(c).alias("min_cohesion"), F.lit(f).alias("min_freedom")) for c, f in pairs])
     labels = latest_labels(table(spark, tables_dir, "known_words"))
-    positives = labels.agg(F.count(F.when(F.col("label") == 1, True)).alias("_pos"))
+    labels = labels.select("word", "label", F.inline(grid))
     wd = ad_discovery(spark, tables_dir, WordParams(min_cohesion=min(TUNE_COHESION)))
-    lex = _grid_lexicons(wd, pairs)
-    per = _scores(lex, labels, ["min_cohesion", "min_freedom"])
-    grid = _grid_frame(spark, pairs).withColumn("_k", F.lit(0)).join(positives.withColumn("_k", F.lit(0)), "_k")
-    out = grid.join(per, ["min_cohesion", "min_freedom"], "left")
-    tp = F.coalesce(F.col("tp"), F.lit(0))
-    fp = F.coalesce(F.col("fp"), F.lit(0))
-    fn = F.col("_pos") - tp
-    scored = out.select(
-        "min_cohesion", "min_freedom", tp.cast("long").alias("tp"), fp.cast("long").alias("fp"), fn.cast("long").alias("fn"),
-    )
+    lex = _grid_lexicons(wd, pairs).select("min_cohesion", "min_freedom", "word")
+    c = _confusion(lex, labels, ["min_cohesion", "min_freedom"])
+    scored = c.select("min_cohesion", "min_freedom", *[F.col(x).cast("long").alias(x) for x in ("tp", "fp", "fn")])
     den = 2 * F.col("tp") + F.col("fp") + F.col("fn")
     scored = scored.withColumn("f1", F.when(den > 0, 2 * F.col("tp") / den).otherwise(F.lit(0.0)).cast("double"))
     # The grid is a fixed 36 rows, so one window over it is bounded.

@@ -81,13 +81,18 @@ def block_size_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     parts = []
     for bb in SWEEP_BLOCK_BYTES:
         wd = ad_discovery(spark, tables_dir, WordParams(block_bytes=bb))
-        n_blocks = wd.pieces.agg(F.max("n_blocks").alias("n_blocks"))
-        lex = wd.lexicon.agg(F.count(F.lit(1)).alias("n_words"), F.sum("freq").cast("long").alias("sum_freq"))
-        # Both sides are one-row aggregates joined on a constant key.
+        blocks = wd.pieces.select(F.col("n_blocks"), F.lit(None).cast("string").alias("word"), F.lit(None).cast("long").alias("freq"))
+        words = wd.lexicon.select(F.lit(None).cast("long").alias("n_blocks"), "word", "freq")
+        both = blocks.unionByName(words).agg(
+            F.max("n_blocks").alias("n_blocks"), F.count("word").alias("n_words"), F.sum("freq").alias("sum_freq")
+        )
         parts.append(
-            n_blocks.withColumn("_k", F.lit(1)).join(lex.withColumn("_k", F.lit(1)), "_k")
-            .select(F.lit(bb).cast("long").alias("block_bytes"), F.coalesce("n_blocks", F.lit(1)).cast("long").alias("n_blocks"),
-                    "n_words", F.coalesce("sum_freq", F.lit(0)).cast("long").alias("sum_freq"))
+            both.select(
+                F.lit(bb).cast("long").alias("block_bytes"),
+                F.coalesce("n_blocks", F.lit(1)).cast("long").alias("n_blocks"),
+                F.col("n_words").cast("long").alias("n_words"),
+                F.coalesce("sum_freq", F.lit(0)).cast("long").alias("sum_freq"),
+            )
         )
     out = parts[0]
     for p in parts[1:]:
