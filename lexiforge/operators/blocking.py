@@ -137,3 +137,20 @@ def block_rows(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Back to one row per corpus row: ``keys`` and ``block_id``, repeated
     once per copy."""
     return pieces.select(*keys, "block_id", F.explode(F.sequence(F.lit(1), F.col("block_copies"))).alias("_c")).drop("_c")
+
+
+def dense_block_index(corpus: DataFrame, pieces: DataFrame, groups: Sequence[str], block_bytes: int, text: str = "text") -> DataFrame:
+    """Add ``block_index``: blocks numbered 0, 1, 2, ... across all groups.
+
+    Each group's block count follows from its weight alone, so a per-group
+    aggregation (combined map-side) and a running sum over the groups give
+    every group's first index; no pass over the pieces is needed.
+    """
+    weights = corpus.groupBy(*groups).agg(
+        F.sum(F.octet_length(F.coalesce(F.col(text), F.lit(""))) + F.lit(1)).cast("long").alias("_w")
+    )
+    counts = weights.select(*groups, (F.expr(f"_w div {int(block_bytes)}") + 1).alias("_nb"))
+    firsts = running_totals(counts, order=list(groups), values={"blocks": F.col("_nb")}).select(*groups, "before_blocks")
+    return pieces.join(firsts, list(groups), "inner").withColumn(
+        "block_index", F.col("before_blocks") + F.col("block_id")
+    ).drop("before_blocks")

@@ -16,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexiforge.operators.blocking import assign_blocks
+from lexiforge.operators.blocking import assign_blocks, dense_block_index
 from lexiforge.operators.lexicon import merge_lexicons, select_words
 from lexiforge.operators.ngrams import (
     SLOT,
@@ -80,6 +80,9 @@ class WordDiscovery:
             corpus, self.order, params.block_bytes, scope=groups, text=text,
             copies_possible=copies_possible, n_buckets=n_buckets,
         )
+        if self.keys and not whole_corpus:
+            # Number blocks across groups so that they spread evenly over tasks.
+            self.pieces = dense_block_index(corpus, self.pieces, groups, params.block_bytes, text)
 
     # -- text -------------------------------------------------------------
     @cached_property

@@ -56,7 +56,10 @@ def context_pieces(
     )
     p = (
         pieces.where(F.col("n_chars") > 0)
-        .withColumn(SLOT, slot_col(scope, n_parts, pieces.sparkSession))
+        .withColumn(
+            SLOT,
+            slot_col(scope, n_parts, pieces.sparkSession, "block_index" if "block_index" in pieces.columns else None),
+        )
         .select(
             *part,
             "char_start",
@@ -141,14 +144,19 @@ def slot_keys(spark, n: int) -> list[int]:
     return _SLOT_KEYS[key]
 
 
-def slot_col(scope: Sequence[str], n: int, spark) -> F.Column:
-    """Partition key that deals a scope's blocks round-robin over ``n``
-    partitions: block b of a scope goes to partition (b + offset) mod n,
-    where the offset is a hash of the scope.  Blocks of one scope never
-    share a partition until every partition holds one."""
+def slot_col(scope: Sequence[str], n: int, spark, index: str | None = None) -> F.Column:
+    """Partition key that deals blocks round-robin over ``n`` partitions.
+
+    With ``index`` (a column numbering blocks densely across all scopes),
+    block i goes to partition i mod n.  Otherwise block b of a scope goes to
+    partition (b + offset) mod n, where the offset is a hash of the scope.
+    """
     keys = slot_keys(spark, n)
-    offset = F.pmod(F.hash(*[F.col(c) for c in scope]), F.lit(n)) if scope else F.lit(0)
-    r = F.pmod(F.col("block_id") + offset, F.lit(n))
+    if index is not None:
+        r = F.pmod(F.col(index), F.lit(n))
+    else:
+        offset = F.pmod(F.hash(*[F.col(c) for c in scope]), F.lit(n)) if scope else F.lit(0)
+        r = F.pmod(F.col("block_id") + offset, F.lit(n))
     return F.element_at(F.array(*[F.lit(k).cast("long") for k in keys]), (r + 1).cast("int"))
 
 
