@@ -94,7 +94,7 @@ class WordDiscovery:
     def occurrences(self, with_position: bool = True, min_len: int = 1, start_filter: DataFrame | None = None) -> DataFrame:
         occ = ngram_occurrences(
             self.context, self.groups, self.params.max_len, with_position=with_position, min_len=min_len,
-            start_filter=start_filter, filter_scope=self.stat_scope,
+            start_filter=start_filter, filter_scope=self.stat_scope, co_partitioned=not self.whole_corpus,
         )
         return occ.drop("block_id", SLOT) if self.whole_corpus else occ
 
@@ -123,7 +123,8 @@ class WordDiscovery:
             return short
         bigrams = short.where(F.length("gram") == 2).select(*self.stat_scope, F.col("gram").alias("_bi"))
         longer = ngram_grams(
-            self.context, self.groups, p.max_len, min_len=3, start_filter=bigrams, filter_scope=self.stat_scope
+            self.context, self.groups, p.max_len, min_len=3, start_filter=bigrams, filter_scope=self.stat_scope,
+            co_partitioned=not self.whole_corpus,
         )
         long_freq = frequent_ngrams(ngram_counts(longer, self.stat_scope, extra=["n_text"]), p.min_count)
         return short.unionByName(long_freq)
@@ -154,11 +155,10 @@ class WordDiscovery:
         return cohesive_candidates(self.cohesion, self.params.min_cohesion)
 
     def entropies_of(self, grams: DataFrame) -> DataFrame:
-        """Entropies of ``grams`` (length >= 2).  Only start positions whose
-        first two characters begin one of ``grams`` are cut into grams."""
-        starts = grams.select(*self.stat_scope, F.substring("gram", 1, 2).alias("_bi")).distinct()
-        occ = self.occurrences(with_position=False, min_len=2, start_filter=starts)
-        return neighbour_entropies(occ, grams, self.stat_scope)
+        """Entropies of ``grams`` (length >= 2); single characters are not
+        cut for this pass."""
+        occ = self.occurrences(with_position=False, min_len=2)
+        return neighbour_entropies(occ, grams, self.stat_scope, co_partitioned=not self.whole_corpus)
 
     @cached_property
     def entropies(self) -> DataFrame:

@@ -215,6 +215,7 @@ def ngram_occurrences(
     min_len: int = 1,
     start_filter: DataFrame | None = None,
     filter_scope: Sequence[str] = (),
+    co_partitioned: bool = True,
 ) -> DataFrame:
     """Every gram of length ``min_len..max_len`` with its neighbours.
 
@@ -224,14 +225,16 @@ def ngram_occurrences(
 
     ``start_filter`` (``filter_scope`` columns and ``_bi``) keeps only the
     start positions whose first two characters are listed, before any gram
-    is cut; ``min_len`` must then be at least 2.
+    is cut; ``min_len`` must then be at least 2.  When the filter shares the
+    block partitioning (``co_partitioned``) it is joined in place as a hash
+    table; otherwise adaptive execution picks the join, broadcasting the
+    filter when its measured size is small.
     """
     keep = [*scope, SLOT, "block_id"]
     starts = gram_starts(ctx_pieces, keep, max_len)
     if start_filter is not None:
-        starts = starts.withColumn("_bi", start_bigram()).join(
-            start_filter.hint("shuffle_hash"), on=[*filter_scope, "_bi"], how="left_semi"
-        )
+        flt = start_filter.hint("shuffle_hash") if co_partitioned else start_filter
+        starts = starts.withColumn("_bi", start_bigram()).join(flt, on=[*filter_scope, "_bi"], how="left_semi")
     x = gram_lengths(starts, max_len, min_len)
     cols = [*keep]
     if with_position:
@@ -253,15 +256,15 @@ def ngram_grams(
     min_len: int = 1,
     start_filter: DataFrame | None = None,
     filter_scope: Sequence[str] = (),
+    co_partitioned: bool = True,
 ) -> DataFrame:
     """Only the grams (for counting): scope, ``_slot``, ``block_id``,
     ``n_text``, ``gram``; ``start_filter`` as in :func:`ngram_occurrences`."""
     keep = [*scope, SLOT, "block_id", "n_text"]
     starts = gram_starts(ctx_pieces, keep, max_len)
     if start_filter is not None:
-        starts = starts.withColumn("_bi", start_bigram()).join(
-            start_filter.hint("shuffle_hash"), on=[*filter_scope, "_bi"], how="left_semi"
-        )
+        flt = start_filter.hint("shuffle_hash") if co_partitioned else start_filter
+        starts = starts.withColumn("_bi", start_bigram()).join(flt, on=[*filter_scope, "_bi"], how="left_semi")
     x = gram_lengths(starts, max_len, min_len)
     return x.select(*keep, _gram().alias("gram"))
 

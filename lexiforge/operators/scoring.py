@@ -85,7 +85,9 @@ def cohesive_candidates(scores: DataFrame, min_cohesion: float) -> DataFrame:
     return scores.where(F.col("cohesion") >= F.lit(float(min_cohesion)))
 
 
-def neighbour_entropies(occurrences: DataFrame, grams: DataFrame, scope: Sequence[str]) -> DataFrame:
+def neighbour_entropies(
+    occurrences: DataFrame, grams: DataFrame, scope: Sequence[str], co_partitioned: bool = True
+) -> DataFrame:
     """``scope, gram, freq, left_entropy, right_entropy`` for the given grams.
 
     ``occurrences`` has scope, ``gram``, ``left_char``, ``right_char``;
@@ -93,12 +95,13 @@ def neighbour_entropies(occurrences: DataFrame, grams: DataFrame, scope: Sequenc
     are carried through (they must be constant per gram).  Every occurrence counts and an
     edge (NULL) is one neighbour symbol of its own; NULLs are grouped, never
     joined on.  The form ``(m / f) * ln(f / m)`` is never negative.
+    ``co_partitioned`` says both inputs share the block partitioning, so the
+    grams are joined in place as a hash table.
     """
     scope = list(scope)
     carry = [c for c in grams.columns if c not in (*scope, "gram")]
-    hit = occurrences.select(*scope, "gram", "left_char", "right_char").join(
-        grams.hint("shuffle_hash"), on=[*scope, "gram"], how="inner"
-    )
+    side = grams.hint("shuffle_hash") if co_partitioned else grams
+    hit = occurrences.select(*scope, "gram", "left_char", "right_char").join(side, on=[*scope, "gram"], how="inner")
     sides = hit.select(
         *scope, "gram", *carry, F.expr("stack(2, 'L', left_char, 'R', right_char) AS (_side, _nb)")
     )
