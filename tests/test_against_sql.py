@@ -99,3 +99,19 @@ def test_evaluation_consistent_with_tuning(spark, tables):
     assert len(tune) == 36 and sum(r.chosen for r in tune.values()) == 1
     d = tune[(60.0, 1.5)]
     assert (d.tp, d.fp, d.fn) == (ev.tp, ev.fp, ev.fn)
+
+
+ODD_QUERIES = ["discover_words", "assign_blocks", "discover_words_latest", "discover_words_by_month"]
+
+
+@pytest.mark.parametrize("name", ODD_QUERIES)
+def test_odd_tables_match_sql(spark, data_dir, name):
+    # Nulls, repeated rows and repeated keys: copies must count as records.
+    odd = os.path.join(data_dir, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd tables")
+    c = duckdb.connect()
+    c.execute("SET TimeZone = 'UTC'")
+    for f in glob.glob(os.path.join(odd, "*.parquet")):
+        c.execute(f"CREATE VIEW {os.path.basename(f)[:-8]} AS SELECT * FROM read_parquet('{f}')")
+    assert bag(QUERIES[name](spark, odd).collect()) == bag(c.execute(all_sql()[name]).fetchall())
