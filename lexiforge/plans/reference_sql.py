@@ -248,11 +248,56 @@ def all_sql() -> dict[str, str]:
         "SELECT DISTINCT w.word, i.word AS inner, w.freq AS word_freq, i.freq AS inner_freq FROM lex w JOIN lex i "
         "ON length(i.word) < length(w.word) AND contains(w.word, i.word)",
     )
-    hits = (
-        "rec AS (SELECT post_id, fetched_at, dealer_id, posted_at, "
-        "regexp_replace(coalesce(body, ''), '[^0-9A-Za-z\\x{4E00}-\\x{9FA5}]', '', 'g') AS clean FROM ad_posts), "
-        "hit AS (SELECT r.*, l.word, (length(r.clean) - length(replace(r.clean, l.word, ''))) // length(l.word) AS nonoverlap, "
-        "len(regexp_extract_all(r.clean, '(?=' || l.word || ')')) AS dummy FROM rec r JOIN lex l ON contains(r.clean, l.word))"
+    q["approx_frequent_ngrams"] = _with(
+        glob,
+        "SELECT c.gram, length(c.gram)::INT AS k, c.freq AS est_freq FROM counts c JOIN sizes s USING (grp, block_id) "
+        "WHERE c.freq >= 0.0001 * (s.n - length(c.gram) + 1)",
+    )
+    sweep = word_test(AD_CORPUS_SQL, min_scored=40.0)
+    q["threshold_sweep"] = _with(
+        sweep + ", grid AS (SELECT * FROM (VALUES " + ", ".join(
+            f"({c}, {f})" for c in (40.0, 50.0, 60.0) for f in (1.5, 1.9, 2.0, 2.1)
+        ) + ") g(min_cohesion, min_freedom)), "
+        "pl AS (SELECT g.min_cohesion, g.min_freedom, s.gram AS word, sum(s.freq) AS freq FROM scores s JOIN grid g "
+        "ON s.cohesion >= g.min_cohesion AND s.freedom > g.min_freedom GROUP BY ALL)",
+        "SELECT g.min_cohesion::DOUBLE AS min_cohesion, g.min_freedom::DOUBLE AS min_freedom, count(pl.word) AS n_words, "
+        "coalesce(sum(pl.freq), 0)::BIGINT AS sum_freq FROM grid g LEFT JOIN pl USING (min_cohesion, min_freedom) GROUP BY ALL",
+    )
+    q["block_size_sweep"] = " UNION ALL ".join(
+        f"(WITH {word_test(AD_CORPUS_SQL, WordParams(block_bytes=bb))} "
+        f"SELECT {bb}::BIGINT AS block_bytes, (SELECT max(n_blocks) FROM geo)::BIGINT AS n_blocks, "
+        "count(*) AS n_words, coalesce(sum(freq), 0)::BIGINT AS sum_freq FROM lex)"
+        for bb in (524_288, 1_048_576, 4_444_444, 16_777_216)
+    )
+    labels = (
+        "lab AS (SELECT w AS word, is_word AS label FROM (SELECT regexp_replace(word, '^\\s+|\\s+$', '', 'g') AS w, is_word, "
+        "row_number() OVER (PARTITION BY regexp_replace(word, '^\\s+|\\s+$', '', 'g') ORDER BY labeled_at DESC, is_word ASC) AS rn "
+        "FROM known_words) WHERE rn = 1)"
+    )
+    q["evaluate_lexicon"] = _with(
+        ads + ", " + labels + ", j AS (SELECT l.word AS lw, k.label FROM lex l FULL OUTER JOIN lab k ON l.word = k.word), "
+        "c AS (SELECT count(lw) AS n_lexicon, count(*) FILTER (WHERE lw IS NOT NULL AND label IS NOT NULL) AS n_labeled, "
+        "count(*) FILTER (WHERE lw IS NOT NULL AND label = 1) AS tp, count(*) FILTER (WHERE lw IS NOT NULL AND label = 0) AS fp, "
+        "count(*) FILTER (WHERE lw IS NULL AND label = 1) AS fn FROM j)",
+        "SELECT n_lexicon, n_labeled, tp, fp, fn, CASE WHEN tp + fp > 0 THEN tp / (tp + fp) END AS precision, "
+        "CASE WHEN tp + fn > 0 THEN tp / (tp + fn) END AS recall FROM c",
+    )
+    tune = word_test(AD_CORPUS_SQL, min_scored=20.0)
+    q["tune_thresholds"] = _with(
+        tune + ", " + labels + ", grid AS (SELECT * FROM (VALUES " + ", ".join(
+            f"({c}, {f})" for c in (20.0, 40.0, 50.0, 60.0, 80.0, 100.0) for f in (1.0, 1.5, 1.9, 2.0, 2.1, 2.5)
+        ) + ") g(min_cohesion, min_freedom)), "
+        "pl AS (SELECT DISTINCT g.min_cohesion, g.min_freedom, s.gram AS word FROM scores s JOIN grid g "
+        "ON s.cohesion >= g.min_cohesion AND s.freedom > g.min_freedom), "
+        "lg AS (SELECT g.min_cohesion, g.min_freedom, k.word, k.label FROM grid g, lab k), "
+        "j AS (SELECT coalesce(pl.min_cohesion, lg.min_cohesion) AS min_cohesion, coalesce(pl.min_freedom, lg.min_freedom) AS min_freedom, "
+        "pl.word AS lw, lg.label FROM pl FULL OUTER JOIN lg ON pl.min_cohesion = lg.min_cohesion AND pl.min_freedom = lg.min_freedom "
+        "AND pl.word = lg.word), "
+        "c AS (SELECT g.min_cohesion, g.min_freedom, count(*) FILTER (WHERE j.lw IS NOT NULL AND j.label = 1) AS tp, "
+        "count(*) FILTER (WHERE j.lw IS NOT NULL AND j.label = 0) AS fp, count(*) FILTER (WHERE j.lw IS NULL AND j.label = 1) AS fn "
+        "FROM grid g LEFT JOIN j USING (min_cohesion, min_freedom) GROUP BY ALL), "
+        "f AS (SELECT *, CASE WHEN 2 * tp + fp + fn > 0 THEN 2 * tp / (2 * tp + fp + fn) ELSE 0.0 END AS f1 FROM c)",
+        "SELECT min_cohesion::DOUBLE AS min_cohesion, min_freedom::DOUBLE AS min_freedom, tp, fp, fn, f1, "
+        "row_number() OVER (ORDER BY f1 DESC, min_cohesion DESC, min_freedom DESC) = 1 AS chosen FROM f",
     )
-    del hits
     return q
