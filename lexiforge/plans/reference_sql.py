@@ -14,7 +14,6 @@ from lexiforge.params import DRAFT_PARAMS, WordParams
 # Corpus of the ads: every ad_posts row in (post_id, fetched_at) order.
 AD_CORPUS_SQL = "SELECT 0 AS grp, post_id AS o1, fetched_at AS o2, body AS text FROM ad_posts"
 BOOK_CORPUS_SQL = "SELECT 0 AS grp, book_id AS o1, line_no AS o2, value AS text FROM book_lines"
-DOCUMENTS_CORPUS_SQL = "SELECT 0 AS grp, doc_id AS o1, 0 AS o2, text FROM documents"
 LATEST_CORPUS_SQL = (
     "SELECT 0 AS grp, post_id AS o1, 0 AS o2, body AS text FROM "
     "(SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY fetched_at DESC) AS rn FROM ad_posts) WHERE rn = 1"
@@ -187,7 +186,6 @@ def all_sql() -> dict[str, str]:
         f"WITH b AS (WITH {ads} SELECT word, freq FROM lex), g AS (WITH {glob} SELECT word, freq FROM lex) "
         "SELECT coalesce(b.word, g.word) AS word, b.freq AS blocked_freq, g.freq AS global_freq FROM b FULL OUTER JOIN g ON b.word = g.word"
     )
-    q["discover_words_documents"] = _with(word_test(DOCUMENTS_CORPUS_SQL), LEXICON_SQL)
     q["discover_words_books"] = _with(word_test(BOOK_CORPUS_SQL), LEXICON_SQL)
     q["discover_words_latest"] = _with(word_test(LATEST_CORPUS_SQL), LEXICON_SQL)
     q["discover_words_by_category"] = _with(word_test(CATEGORY_CORPUS_SQL), "SELECT grp AS category_id, word, freq FROM lex")
