@@ -24,13 +24,13 @@ _MIX_2 = np.uint64(0xC2B2AE3D27D4EB4F)
 _HALF = np.uint64(32)
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about max_bytes of text, and one row at least."""
+def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int, max_rows: int = 1 << 30) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds about max_bytes of text and at most max_rows rows, and one row at least."""
     for batch in batches:
         if not batch.num_rows:
             continue
         lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        piece = (np.cumsum(lengths, dtype=np.int64) - lengths) // max_bytes
+        piece = (np.cumsum(lengths, dtype=np.int64) - lengths) // max_bytes + np.arange(len(lengths)) // max_rows
         cuts = np.flatnonzero(np.diff(piece)) + 1
         for start, end in zip([0, *cuts], [*cuts, batch.num_rows]):
             yield batch.slice(start, end - start)

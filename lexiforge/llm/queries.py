@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiforge.llm import decontamination, quality_rules, source_mix, substring_dedup, suffix_dedup
+from lexiforge.llm import decontamination, line_crf, ngram_join, quality_rules, source_mix, substring_dedup, suffix_dedup
 from lexiforge.sources.corpora import table
 
 
@@ -33,11 +33,25 @@ def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judged.drop("lang", "source")
 
 
+def line_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of each document by a model that never saw the held-out fifth's labels."""
+    docs, labels = table(spark, tables_dir, "documents").select("doc_id", "text"), table(spark, tables_dir, "labels")
+    held_out = lambda column: F.pmod(F.crc32(column.cast("string").cast("binary")), F.lit(5)) == 0
+    model, usual = line_crf.learn(docs, labels.where(~held_out(F.col("doc_id"))))
+    scored = line_crf.classify(docs, model, usual)
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that contain a benchmark item, with the item."""
     return decontamination.find_leaks(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
 
 
+def alike_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-copy group of each document."""
+    return ngram_join.link_documents(table(spark, tables_dir, "documents"))
+
+
 def repeated_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents without the 20-word windows that occur earlier, as digests."""
     kept = substring_dedup.remove_repeated_windows(table(spark, tables_dir, "documents").select("doc_id", "text"))

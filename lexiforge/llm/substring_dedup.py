@@ -8,8 +8,6 @@ of codes, and sorting those rows finds the equal ones.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -17,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexiforge.llm import windows as W
-from lexiforge.llm.arrays import SPARE, classes, eights, flat_text, maybe_repeated, mix, ranges, slices, word_bounds, word_hashes
+from lexiforge.llm.arrays import SPARE, classes, eights, flat_text, maybe_repeated, mix, ranges, word_bounds, word_hashes
 
 #: Words in a minimiser. Longer ones are rarer, so that no bucket gets a large share.
 GRAM = 4
@@ -42,13 +40,8 @@ def remove_repeated_windows(docs: DataFrame, window: int = 20, id_column: str =
     texts = W.keyed(docs, id_column, text_column)
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(1, -(-total // BUCKET_BYTES))
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", W.PIECE_BYTES):
-            if (rows := _runs(batch, window, buckets)) is not None:
-                yield rows
-
-    found = W.repeats(lambda runs: _repeated(runs, window))
+    pack = W.deal(lambda batch: _runs(batch, window, buckets), buckets, window, within=True)
+    found = W.repeats(lambda *runs: _repeated(*runs, window))
     spans = texts.mapInArrow(pack, W.RUNS).groupBy("bucket").applyInArrow(found, W.SPANS)
     return W.rewritten(docs, spans, id_column, text_column, _cut, ["n_words", "n_removed"])
 
@@ -68,7 +61,7 @@ def _spaced(flat: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.
     return out, offsets
 
 
-def _runs(batch: pa.RecordBatch, window: int, buckets: int) -> pa.RecordBatch | None:
+def _runs(batch: pa.RecordBatch, window: int, buckets: int) -> W.Dealt:
     flat, offsets = flat_text(batch.column("text"))
     starts, ends, first = word_bounds(flat, offsets)
     hashes = word_hashes(flat, starts, ends)
@@ -77,25 +70,21 @@ def _runs(batch: pa.RecordBatch, window: int, buckets: int) -> pa.RecordBatch |
     for k in range(1, gram):
         grams = mix(grams) ^ hashes[k : len(hashes) - gram + 1 + k]
     runs = W.anchored_runs(grams := mix(grams), window, gram, first)
-    if not len(runs.first):
-        return None
     words, at = _spaced(flat, starts, ends)
     words = words.tobytes()
     texts = [words[a:b] for a, b in zip(at[runs.first].tolist(), at[runs.first + runs.windows + window - 1].tolist())]
     text = np.searchsorted(first, runs.first, side="right") - 1
     ids = batch.column("id").to_numpy()[text]
     to = (grams[runs.anchor] % np.uint64(buckets)).astype(np.int64)
-    return W.packed(ids, runs.first - first[text], runs, texts, to, buckets, window, within=True)
+    return W.Dealt(ids, runs.first - first[text], runs.windows, texts, to)
 
 
-def _repeated(runs: pa.Table, window: int) -> dict[str, np.ndarray]:
-    ids, starts, counts = (runs[c].to_numpy() for c in ("id", "start", "windows"))
-    flat, _ = flat_text(runs["text"].combine_chunks())
+def _repeated(ids: np.ndarray, starts: np.ndarray, counts: np.ndarray, flat: np.ndarray, window: int) -> dict[str, np.ndarray]:
     ends = np.flatnonzero(flat[:-SPARE] == 32) + 1
     codes, distinct = _codes(flat, np.append(0, ends))
-    sizes = counts.astype(np.int64) + window - 1
-    places = ranges(np.cumsum(sizes) - sizes, counts.astype(np.int64))
-    ids, starts = np.repeat(ids, counts), ranges(starts, counts.astype(np.int64))
+    sizes = counts + window - 1
+    places = ranges(np.cumsum(sizes) - sizes, counts)
+    ids, starts = np.repeat(ids, counts), ranges(starts, counts)
     bits = max(1, (distinct - 1).bit_length())
     columns, prints = [], np.zeros(len(codes) - window + 1, np.uint64)
     for first in range(0, window, 64 // bits):

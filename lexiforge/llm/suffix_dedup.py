@@ -24,7 +24,7 @@ from lexiforge.llm.arrays import SPARE, classes, eights, flat_text, maybe_repeat
 TOKEN = 8
 
 #: Text for each range of suffixes, on average.
-RANGE_BYTES = 1 << 20
+RANGE_BYTES = 3 << 19
 
 #: Text to sample splitters from. Affects how even the ranges are, not the result.
 SAMPLE_BYTES = 16 << 20
@@ -53,13 +53,8 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50, id_column: str =
     count = max(1, -(-total // RANGE_BYTES))
     splitters = _splitters(texts, length, min(count, SPLITTERS), min(1.0, SAMPLE_BYTES / max(total, 1)))
     parts = -(-count // (len(splitters) + 1))
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", W.PIECE_BYTES):
-            if (rows := _runs(batch, length, splitters, parts)) is not None:
-                yield rows
-
-    found = W.repeats(lambda runs: _repeated(runs, length))
+    pack = W.deal(lambda batch: _runs(batch, length, splitters, parts), (len(splitters) + 1) * parts, length, within=False)
+    found = W.repeats(lambda *runs: _repeated(*runs, length))
     spans = texts.mapInArrow(pack, W.RUNS).groupBy("bucket").applyInArrow(found, W.SPANS)
     return W.rewritten(docs, spans, id_column, text_column, _cut, ["n_bytes", "n_removed", "n_spans"], "binary")
 
@@ -84,29 +79,27 @@ def _splitters(texts: DataFrame, length: int, count: int, fraction: float) -> np
     return np.unique(np.array(cuts if shares and cuts else [], np.uint64) << np.uint64(1))
 
 
-def _runs(batch: pa.RecordBatch, length: int, splitters: np.ndarray, parts: int) -> pa.RecordBatch | None:
+def _runs(batch: pa.RecordBatch, length: int, splitters: np.ndarray, parts: int) -> W.Dealt:
     flat, offsets = flat_text(batch.column("text"))
     runs, tokens = _anchors(flat, offsets, length)
-    if not len(runs.first):
-        return None
     data = flat.tobytes()
     texts = [data[a:b] for a, b in zip(runs.first.tolist(), (runs.first + runs.windows + length - 1).tolist())]
     text = np.searchsorted(offsets, runs.first, side="right") - 1
     ids = batch.column("id").to_numpy()[text]
     to = np.searchsorted(splitters, tokens, side="right") * parts + (mix(tokens) % np.uint64(parts)).astype(np.int64)
-    return W.packed(ids, runs.first - offsets[text], runs, texts, to, (len(splitters) + 1) * parts, length, within=False)
+    return W.Dealt(ids, runs.first - offsets[text], runs.windows, texts, to)
 
 
-def _repeated(runs: pa.Table, length: int) -> dict[str, np.ndarray]:
-    ids, starts, counts = (runs[c].to_numpy() for c in ("id", "start", "windows"))
-    coded = runs["text"].combine_chunks().dictionary_encode()
+def _repeated(ids: np.ndarray, starts: np.ndarray, counts: np.ndarray, flat: np.ndarray, length: int) -> dict[str, np.ndarray]:
+    ends = np.append(0, np.cumsum(counts + length - 1))
+    coded = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(ends), pa.py_buffer(flat)]).dictionary_encode()
     same = coded.indices.to_numpy()
     again = W.later(ids, starts, same, within=False)
     # Equal runs need one comparison: that of the run in the earliest text.
     order = np.lexsort((ids, same))
     first = order[np.flatnonzero(np.diff(same[order], prepend=-1))]
     flat, offsets = flat_text(coded.dictionary)
-    windows = counts[first].astype(np.int64)
+    windows = counts[first]
     places = ranges(offsets[:-1], windows)
     run = np.repeat(np.arange(len(first)), windows)
     view = eights(flat)

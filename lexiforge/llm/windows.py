@@ -18,21 +18,26 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lexiforge.llm.arrays import from_frames, slices, sliding_min, to_frame
+from lexiforge.llm.arrays import SPARE, from_frames, slices, sliding_min, to_frame
 
-#: Text that one task handles at a time. Bounds its memory, not its results.
-PIECE_BYTES = 6 << 20
+#: Text that a task handles at a time, and text whose runs travel together. They bound its memory, not its results.
+PIECE_BYTES = 1 << 20
+MESSAGE_BYTES = 8 << 20
+
+#: Level at which the runs' bytes are compressed.
+LEVEL = 6
 
 #: A null id counts as the smallest.
 NO_ID = -(2**63)
 
 _PLACE = np.uint64(0xFFFFFFFF)
 
-RUNS = "bucket int, runs binary, spans binary"
+RUNS = "bucket int, runs binary, texts binary, spans binary"
 SPANS = "id long, begin long, end long"
 
 
@@ -93,37 +98,78 @@ def merged(ids: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> dict[str, n
     return {"id": ids[first], "begin": begins[first], "end": np.maximum.reduceat(reach, first)}
 
 
-def packed(ids: np.ndarray, starts: np.ndarray, runs: Runs, texts: list[bytes], buckets: np.ndarray, count: int, window: int, within: bool) -> pa.RecordBatch:
-    """One message of runs for each bucket.
+@dataclass(frozen=True)
+class Dealt:
+    """Runs as they travel: the id of their text, their first window there, the number of windows, their bytes, their bucket."""
+
+    ids: np.ndarray
+    starts: np.ndarray
+    windows: np.ndarray
+    texts: list[bytes]
+    to: np.ndarray
+
+
+def deal(cut: Callable[[pa.RecordBatch], Dealt], buckets: int, window: int, within: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task that cuts texts into runs and sends each bucket its runs in one message.
 
-    Of equal runs in this piece only the earliest travels; the rest are known
+    Of equal runs in a message only the earliest travels; the rest are known
     to be repeats at once. So copies by the million reach a bucket as a few rows.
     """
-    texts = pa.array(texts, pa.large_binary())
-    same = texts.dictionary_encode().indices.to_numpy(zero_copy_only=False)
-    again = later(ids, starts, same, within)
-    spans = merged(ids[again], starts[again], starts[again] + runs.windows[again] + window - 1)
-    to = (spans["id"] % count).astype(np.int64)
-    kept = np.flatnonzero(~again)
-    kept = kept[np.argsort(buckets[kept], kind="stable")]
-    table = pa.record_batch({"id": ids[kept], "start": starts[kept], "windows": runs.windows[kept].astype(np.int32), "text": texts.take(pa.array(kept))})
-    cuts = np.searchsorted(buckets[kept], np.arange(count + 1))
-    filled = np.flatnonzero(np.diff(cuts))
-    by = np.argsort(to, kind="stable")
-    ends = np.searchsorted(to[by], np.arange(count + 1))
-    known = np.flatnonzero(np.diff(ends))
-    rows = [(int(b), to_frame(**dict(zip(table.schema.names, table.slice(cuts[b], cuts[b + 1] - cuts[b]).columns))), None) for b in filled]
-    rows += [(int(b), None, to_frame(**{k: v[by[ends[b] : ends[b + 1]]] for k, v in spans.items()})) for b in known]
-    return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))], names=["bucket", "runs", "spans"]) if rows else None
-
-
-def repeats(found: Callable[[pa.Table], dict[str, np.ndarray]]) -> Callable[[pa.Table], pa.Table]:
-    """A bucket's task: the repeated spans among its runs, and those known before."""
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", MESSAGE_BYTES):
+            parts = [cut(piece) for piece in slices(iter([batch]), "text", PIECE_BYTES)]
+            ids, starts, windows, to = (np.concatenate([getattr(p, f) for p in parts]) for f in ("ids", "starts", "windows", "to"))
+            texts = [t for p in parts for t in p.texts]
+            same = pa.array(texts, pa.large_binary()).dictionary_encode().indices.to_numpy(zero_copy_only=False)
+            again = later(ids, starts, same, within)
+            yield _messages(ids[~again], starts[~again], windows[~again], texts, np.flatnonzero(~again), to[~again], buckets)
+            spans = merged(ids[again], starts[again], starts[again] + windows[again] + window - 1)
+            home, ends = _by(spans["id"] % buckets, buckets)
+            full = np.flatnonzero(np.diff(ends))
+            known = [to_frame(**{k: v[home[ends[b] : ends[b + 1]]] for k, v in spans.items()}) for b in full]
+            yield _rows(full, [None] * len(full), [None] * len(full), known)
+
+    return task
+
+
+def _by(to: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows in the order of their bucket, and where each bucket begins."""
+    order = np.argsort(to, kind="stable")
+    return order, np.searchsorted(to[order], np.arange(buckets + 1))
+
+
+def _rows(buckets: np.ndarray, *columns: list[bytes | None]) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(buckets, pa.int32()), *(pa.array(c, pa.binary()) for c in columns)], names=["bucket", "runs", "texts", "spans"])
+
+
+def _messages(ids: np.ndarray, starts: np.ndarray, windows: np.ndarray, texts: list[bytes], of: np.ndarray, to: np.ndarray, buckets: int) -> pa.RecordBatch:
+    order, ends = _by(to, buckets)
+    full, shrink = np.flatnonzero(np.diff(ends)), zstandard.ZstdCompressor(level=LEVEL)
+    runs, packed = [], []
+    for b in full:
+        rows = order[ends[b] : ends[b + 1]]
+        steps = np.diff(ids[rows], prepend=0)  # small numbers, as texts come in the order of their ids
+        runs.append(to_frame(id=steps, start=starts[rows].astype(np.int32), windows=windows[rows].astype(np.int32)))
+        packed.append(shrink.compress(b"".join([texts[k] for k in of[rows].tolist()])))
+    return _rows(full, runs, packed, [None] * len(full))
+
+
+def repeats(found: Callable[..., dict[str, np.ndarray]]) -> Callable[[pa.Table], pa.Table]:
+    """A bucket's task: the repeated spans among its runs, and those known before.
+
+    found gets the runs' ids, starts and numbers of windows, and their bytes in a row.
+    """
 
     def search(group: pa.Table) -> pa.Table:
         spans = [from_frames(group["spans"].drop_null())] if group["spans"].null_count < len(group) else []
         if group["runs"].null_count < len(group):
-            spans.append(pa.table(found(from_frames(group["runs"].drop_null()))))
+            parts = [pa.ipc.open_stream(m.as_buffer()).read_all() for m in group["runs"].drop_null()]
+            ids = np.concatenate([np.cumsum(p["id"].to_numpy()) for p in parts])
+            starts, windows = (np.concatenate([p[c].to_numpy() for p in parts]).astype(np.int64) for c in ("start", "windows"))
+            texts = [zstandard.decompress(t.as_buffer()) for t in group["texts"].drop_null()]
+            flat = np.frombuffer(b"".join([*texts, bytes(SPARE)]), np.uint8)
+            spans.append(pa.table(found(ids, starts, windows, flat)))
         return pa.concat_tables(spans)
 
     return search
