@@ -22,8 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexiforge.llm.arrays import eights, flat_text, from_frames, mix, slices, to_frame, word_bounds, word_hashes
+from lexiforge.llm.arrays import eights, flat_text, from_frames, mix, ranges, slices, to_frame, word_bounds, word_hashes
 from lexiforge.llm.components import components
+from lexiforge.llm.storage import stored
 from lexiforge.llm.windows import NO_ID, keyed
 from lexiforge.session import checkpoint_root
 
@@ -31,10 +32,10 @@ from lexiforge.session import checkpoint_root
 PIECE_BYTES, PIECE_ROWS, PIECES = 1 << 20, 4095, 16
 
 #: Text for each bucket of keys, on average.
-BUCKET_BYTES = 8 << 20
+BUCKET_BYTES = 16 << 20
 
-#: Counters of n-grams. An n-gram is frequent if its counter has FREQUENT times the mean, and LEAST in any case.
-COUNTERS, FREQUENT, LEAST = 1 << 22, 4, 64
+#: Counters of n-grams. An n-gram is frequent if its counter has LEAST more than the mean and what chance adds to it.
+COUNTERS, LEAST = 1 << 23, 10
 
 #: Rounds in which each document is compared with one other before unconnected ones are paired.
 ROUNDS = 2
@@ -89,7 +90,7 @@ def _frequent(texts: DataFrame, n: int) -> np.ndarray:
     part = 1 << 16
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNTERS, np.int64)
+        counts = np.zeros(COUNTERS, np.int32)
         for batch in slices(batches, "text", PIECE_BYTES):
             np.add.at(counts, (shingles(batch.column("text"), n)[0] % np.uint64(COUNTERS)).astype(np.int64), 1)
         if counts.any():
@@ -100,7 +101,8 @@ def _frequent(texts: DataFrame, n: int) -> np.ndarray:
         return pa.table({"part": rows["part"][:1], "total": [int(counts.sum())], "counts": pa.array([to_frame(n=counts)], pa.binary())})
 
     summed = texts.mapInArrow(count, "part long, counts binary").groupBy("part").applyInArrow(total, "part long, total long, counts binary").checkpoint()
-    limit = max(LEAST, FREQUENT * (summed.agg(F.sum("total")).first()[0] or 0) // COUNTERS)
+    usual = (summed.agg(F.sum("total")).first()[0] or 0) / COUNTERS
+    limit = usual + 5 * usual**0.5 + LEAST
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -119,7 +121,8 @@ def _keys(column: pa.Array, alike: Alike, frequent: np.ndarray) -> tuple[np.ndar
     size = np.diff(first)
     # Frequent n-grams fall into classes. Sharing more of them than there are classes means sharing two of one class.
     classes = 1 << np.maximum(0, np.log2(np.maximum(size, 1) / 32)).astype(np.int64)
-    shared = 2 * classes + 1
+    # A long prefix costs keys, but then texts that only quote the same passage share too few of them.
+    shared = np.maximum(2 * classes + 1, size // 6 + 1)
     overlap = -(-size * alike.percent // 100)
     start, extended = size - overlap + 1, np.minimum(size, size - overlap + shared)
     rank = np.arange(len(grams)) - np.repeat(first[:-1], size)
@@ -166,10 +169,11 @@ def link_documents(docs: DataFrame, n: int = 5, percent: int = 75, id_column: st
     sizes, shared = _shared_keys(texts, alike, _frequent(texts, n), max(1, -(-total // BUCKET_BYTES)))
 
     # Only documents with enough shared keys can have a link.
-    counts = shared.groupBy("id").agg(F.count("*").alias("keys")).join(sizes.groupBy("id").agg(F.min("need").alias("need")), "id")
-    able = counts.where("keys > need / 2").select("id")  # a text like it can need half as many
-    shared = shared.join(able, "id", "left_semi").checkpoint()
-    able_texts = texts.join(able, "id", "left_semi").join(sizes.groupBy("id").agg(F.max("size").alias("size"), F.min("need").alias("need")), "id").checkpoint()
+    counts = shared.groupBy("id").agg(F.sum("keys").alias("keys")).join(sizes.groupBy("id").agg(F.min("need").alias("need")), "id")
+    able = counts.where(100 * F.col("keys") >= percent * F.col("need") - 100).select("id")  # a smaller text like it needs fewer
+    shared = stored(shared.join(able, "id", "left_semi"), "shared-keys")
+    of_able = able.join(sizes.groupBy("id").agg(F.max("size").alias("size"), F.min("need").alias("need")), "id")
+    able_texts = stored(texts.join(of_able, "id"), "alike-texts")
 
     labels = able.select("id", F.col("id").alias("label")).checkpoint()
     tried = None
@@ -178,7 +182,8 @@ def link_documents(docs: DataFrame, n: int = 5, percent: int = 75, id_column: st
         pairs = pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti")
         links = _alike(pairs, able_texts, alike).checkpoint()
         tried = links.select("a", "b") if tried is None else tried.unionAll(links.select("a", "b"))
-        labels = _joined(labels, links.where("linked")).checkpoint()
+        if not links.where("linked").isEmpty():
+            labels = _joined(labels, links.where("linked")).checkpoint()
     labels = labels.groupBy("id").agg(F.min("label").alias("label"))
     out = sizes.join(labels, "id", "left").select("id", "size", F.coalesce("label", "id").alias("label"))
     known = lambda c: F.when(F.col(c) != NO_ID, F.col(c))
@@ -222,14 +227,21 @@ def _shared_keys(texts: DataFrame, alike: Alike, frequent: np.ndarray, buckets:
         new = np.ones(len(ids), bool)
         new[1:] = (keys[1:] != keys[:-1]) | (ids[1:] != ids[:-1])
         ids, keys = ids[new], keys[new]
-        again = keys[1:] == keys[:-1]
-        several = np.append(again, False) | np.append(False, again)
-        bucket = group["bucket"][0].as_py()
-        return pa.table({"key": keys[several].astype(np.int64) + (bucket << 32), "id": ids[several]})
-
-    dealt = texts.mapInArrow(index, "bucket long, keys binary, id long, size long, need long").checkpoint()
-    shared = dealt.where("bucket is not null").groupBy("bucket").applyInArrow(match, "key long, id long")
-    return dealt.where("bucket is null").select("id", "size", "need"), shared.checkpoint()
+        begins = np.flatnonzero(np.diff(keys.astype(np.int64), prepend=-1))
+        members = np.diff(begins, append=len(ids))
+        begins, members = begins[members > 1], members[members > 1]
+        # Near copies share most keys. Keys with the same documents become one, known by those documents.
+        names = mix(ids.astype(np.uint64))
+        totals = np.append(np.uint64(0), np.cumsum(names))
+        groups, one, keys = np.unique(mix(totals[begins + members] - totals[begins]), return_index=True, return_counts=True)
+        rows, counts = ranges(begins[one], members[one]), members[one]
+        return pa.table({"key": np.repeat(groups, counts).view(np.int64), "id": ids[rows], "keys": np.repeat(keys, counts)})
+
+    dealt = texts.mapInArrow(index, "bucket long, keys binary, id long, size long, need long")
+    dealt = stored(dealt, "index-keys")
+    shared = dealt.where("bucket is not null").groupBy("bucket").applyInArrow(match, "key long, id long, keys long")
+    shared = shared.groupBy("key", "id").agg(F.sum("keys").alias("keys"))
+    return dealt.where("bucket is null").select("id", "size", "need"), stored(shared, "met-keys")
 
 
 def _one_each(shared: DataFrame, labels: DataFrame) -> DataFrame:
@@ -239,7 +251,7 @@ def _one_each(shared: DataFrame, labels: DataFrame) -> DataFrame:
     """
     placed = shared.join(labels, "id")
     leaders = placed.groupBy("key").agg(F.min(F.struct("label", "id")).alias("leader"), F.max("label").alias("most")).where("leader.label < most")
-    met = placed.join(leaders, "key").where("label <> leader.label").groupBy("id", "leader.id").agg(F.count("*").alias("keys")).toDF("b", "a", "keys")
+    met = placed.join(leaders, "key").where("label <> leader.label").groupBy("id", "leader.id").agg(F.sum("keys").alias("keys")).toDF("b", "a", "keys")
     best = met.groupBy("b").agg(F.max(F.struct("keys", "a")).alias("best"))
     return best.select(F.least("best.a", "b").alias("a"), F.greatest("best.a", "b").alias("b")).distinct()
 
@@ -248,9 +260,9 @@ def _unconnected(shared: DataFrame, labels: DataFrame, sizes: DataFrame, percent
     """All pairs of documents that aren't connected yet and share the keys that a link needs."""
     placed = shared.join(labels, "id")
     open_keys = placed.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least < most").select("key")
-    placed = placed.join(open_keys, "key", "left_semi").select("id", "key", "label")
-    one, other = (placed.toDF(f"{s}_id", "key", f"{s}_label") for s in "ab")
-    pairs = one.join(other, "key").where("a_label <> b_label and a_id < b_id").groupBy("a_id", "b_id").agg(F.count("*").alias("keys"))
+    placed = placed.join(open_keys, "key", "left_semi").select("id", "key", "label", "keys")
+    one, other = (placed.toDF(f"{s}_id", "key", f"{s}_label", f"{s}_keys") for s in "ab")
+    pairs = one.join(other, "key").where("a_label <> b_label and a_id < b_id").groupBy("a_id", "b_id").agg(F.sum("a_keys").alias("keys"))
     a, b = (sizes.toDF(f"{s}_id", f"{s}_size", f"{s}_need") for s in "ab")
     close = 100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size")
     # Where one side has rare n-grams only, all that both share are keys.

@@ -1,0 +1,19 @@
+"""Keep a result that several later steps read."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from lexiforge.session import scratch_path
+
+
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """Write frame as Parquet to a new folder under the shared checkpoint folder, and read it again.
+
+    Like checkpoint(), this cuts the lineage and survives lost executors; the
+    columns are compressed, which checkpoint() doesn't do. The folder stays
+    for as long as the caller may use the result.
+    """
+    path = scratch_path(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
