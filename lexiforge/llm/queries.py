@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiforge.llm import decontamination, line_crf, ngram_join, quality_rules, source_mix, substring_dedup, suffix_dedup
+from lexiforge.llm import decontamination, html_extraction, line_crf, ngram_join, quality_rules, source_mix, substring_dedup, suffix_dedup
+from lexiforge.session import checkpoint_root
 from lexiforge.sources.corpora import table
 
 
@@ -47,6 +48,13 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decontamination.find_leaks(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
 
 
+def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every page."""
+    checkpoint_root(spark)
+    pages = table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    return html_extraction.extract(pages, html_extraction.learn(pages)).withColumn("n_chars", F.length("text").cast("long"))
+
+
 def alike_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-copy group of each document."""
     return ngram_join.link_documents(table(spark, tables_dir, "documents"))
