@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +34,7 @@ from lexiforge.operators.scoring import (
     ngram_counts,
 )
 from lexiforge.params import WordParams
+from lexiforge.session import stored
 
 WHOLE_TEXT = "_text"
 
@@ -61,7 +61,6 @@ class WordDiscovery:
         n_buckets: int | None = None,
     ) -> None:
         self.params = params
-        self._cached: list[DataFrame] = []
         self.n_partitions = default_partitions(corpus)
         self.order = list(order)
         self.whole_corpus = whole_corpus
@@ -137,18 +136,10 @@ class WordDiscovery:
         return self._keep(cohesion_scores(self.frequent, self.stat_scope, singles=singles))
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        """Cache a small table that several later stages read, so the
-        counting behind it runs once.  A lost cached block is recomputed
-        from its lineage; :meth:`release` frees the cache."""
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
-        self._cached.append(df)
-        return df
-
-    def release(self) -> None:
-        """Drop the cached intermediate tables of this run."""
-        for df in self._cached:
-            df.unpersist()
-        self._cached.clear()
+        """Write a small table that several later stages read, so the
+        counting behind it runs once.  The table belongs to this run: later
+        runs in the session never see it."""
+        return stored(df, "discovery")
 
     @cached_property
     def candidates(self) -> DataFrame:

@@ -62,15 +62,19 @@ class DailyWords:
                 done.append(d)
         return done
 
-    def _emit(self, days: list[str], tag: str) -> None:
+    def _emit(self, days: list[str]) -> None:
+        """Write the lexicon of each day to a folder of its own, so that a
+        retry replaces it and other days stay."""
         if not days:
             return
         staged = self.spark.read.parquet(f"{self.root}/staging").where(F.col("day").cast("string").isin(days))
-        day_lexicons(staged, self.params).write.mode("overwrite").parquet(f"{self.root}/words/emit={tag}")
+        words = day_lexicons(staged, self.params)
+        words.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(f"{self.root}/words")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         st = self.state.load({"max_fetched": None, "emitted": [], "days": []})
-        late = late_condition(self.late_hours)
+        # A day that was emitted is closed: its stragglers are set aside too.
+        late = late_condition(self.late_hours) | F.to_date("posted_at").cast("string").isin(list(st["emitted"]))
         batch.where(late).write.mode("overwrite").parquet(f"{self.root}/quarantine/batch={batch_id}")
         on_time = batch.where(~late).withColumn("day", F.to_date("posted_at"))
         on_time.write.mode("overwrite").parquet(f"{self.root}/staging/batch={batch_id}")
@@ -84,14 +88,14 @@ class DailyWords:
             max_fetched = cand if max_fetched is None or cand > max_fetched else max_fetched
         emitted = set(st["emitted"])
         ready = self._complete_days(max_fetched, days, emitted, final=False)
-        self._emit(ready, f"b{batch_id}")
+        self._emit(ready)
         self.state.save({"max_fetched": max_fetched, "emitted": sorted(emitted | set(ready)), "days": days})
 
     def flush(self) -> None:
         st = self.state.load({"max_fetched": None, "emitted": [], "days": []})
         emitted = set(st["emitted"])
         ready = self._complete_days(st["max_fetched"], st["days"], emitted, final=True)
-        self._emit(ready, "final")
+        self._emit(ready)
         st["emitted"] = sorted(emitted | set(ready))
         self.state.save(st)
 

@@ -68,7 +68,7 @@ def tables(data_dir):
 
 @pytest.fixture(scope="module")
 def con(tables):
-    c = duckdb.connect()
+    c = duckdb.connect(config={"memory_limit": "3GB"})
     c.execute("SET TimeZone = 'UTC'")
     for f in glob.glob(os.path.join(tables, "*.parquet")):
         c.execute(f"CREATE VIEW {os.path.basename(f)[:-8]} AS SELECT * FROM read_parquet('{f}')")
@@ -115,7 +115,7 @@ def test_odd_tables_match_sql(spark, data_dir, name):
     odd = os.path.join(data_dir, "odd")
     if not os.path.isdir(odd):
         pytest.skip("no odd tables")
-    c = duckdb.connect()
+    c = duckdb.connect(config={"memory_limit": "3GB"})
     c.execute("SET TimeZone = 'UTC'")
     for f in glob.glob(os.path.join(odd, "*.parquet")):
         c.execute(f"CREATE VIEW {os.path.basename(f)[:-8]} AS SELECT * FROM read_parquet('{f}')")
