@@ -24,9 +24,8 @@ from pyspark.sql import functions as F
 
 from lexiforge.llm.arrays import eights, flat_text, from_frames, mix, ranges, slices, to_frame, word_bounds, word_hashes
 from lexiforge.llm.components import components
-from lexiforge.llm.storage import stored
 from lexiforge.llm.windows import NO_ID, keyed
-from lexiforge.session import checkpoint_root
+from lexiforge.session import checkpoint_root, stored
 
 #: Text and rows a task handles at a time, and pieces whose keys travel together.
 PIECE_BYTES, PIECE_ROWS, PIECES = 1 << 20, 4095, 16
