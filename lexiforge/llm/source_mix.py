@@ -19,7 +19,7 @@ from pyspark.sql.window import Window
 BLOCK = 64
 
 #: Words in a shard, unless the corpus would have more than SHARDS of them.
-SHARD_WORDS = 1 << 22
+SHARD_WORDS = 1 << 18
 SHARDS = 1 << 16
 
 
