@@ -36,8 +36,8 @@ BUCKET_BYTES = 16 << 20
 #: Counters of n-grams. An n-gram is frequent if its counter has LEAST more than the mean and what chance adds to it.
 COUNTERS, LEAST = 1 << 23, 10
 
-#: Rounds in which each document is compared with one other before unconnected ones are paired.
-ROUNDS = 2
+#: Rounds, at most, in which each document is compared with one other before unconnected ones are paired.
+ROUNDS = 8
 
 _ASCII = np.arange(256)
 _LOWERED = np.where((_ASCII >= 65) & (_ASCII <= 90), _ASCII + 32, _ASCII).astype(np.uint8)
@@ -175,14 +175,17 @@ def link_documents(docs: DataFrame, n: int = 5, percent: int = 75, id_column: st
     able_texts = stored(texts.join(of_able, "id"), "alike-texts")
 
     labels = able.select("id", F.col("id").alias("label")).checkpoint()
-    tried = None
-    for left in range(ROUNDS, -1, -1):
-        pairs = _one_each(shared, labels) if left else _unconnected(shared, labels, able_texts.select("id", "size", "need"), percent)
+    tried, left = None, ROUNDS
+    while left >= 0:
+        pairs = _one_each(shared, labels, left) if left else _unconnected(shared, labels, able_texts.select("id", "size", "need"), percent)
         pairs = pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti")
         links = _alike(pairs, able_texts, alike).checkpoint()
         tried = links.select("a", "b") if tried is None else tried.unionAll(links.select("a", "b"))
         if not links.where("linked").isEmpty():
             labels = _joined(labels, links.where("linked")).checkpoint()
+            left -= 1
+        else:
+            left = 0 if left else -1  # no round after this would find much
     labels = labels.groupBy("id").agg(F.min("label").alias("label"))
     out = sizes.join(labels, "id", "left").select("id", "size", F.coalesce("label", "id").alias("label"))
     known = lambda c: F.when(F.col(c) != NO_ID, F.col(c))
@@ -243,13 +246,13 @@ def _shared_keys(texts: DataFrame, alike: Alike, frequent: np.ndarray, buckets:
     return dealt.where("bucket is null").select("id", "size", "need"), stored(shared, "met-keys")
 
 
-def _one_each(shared: DataFrame, labels: DataFrame) -> DataFrame:
+def _one_each(shared: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
     """For each document one other to compare with: of those that lead its keys, the one that leads most.
 
-    A key is led by a document of the smallest label.
+    A key is led by a document of the smallest label, another one each turn.
     """
     placed = shared.join(labels, "id")
-    leaders = placed.groupBy("key").agg(F.min(F.struct("label", "id")).alias("leader"), F.max("label").alias("most")).where("leader.label < most")
+    leaders = placed.groupBy("key").agg(F.min(F.struct("label", F.xxhash64("id", F.lit(turn)).alias("turn"), "id")).alias("leader"), F.max("label").alias("most")).where("leader.label < most")
     met = placed.join(leaders, "key").where("label <> leader.label").groupBy("id", "leader.id").agg(F.sum("keys").alias("keys")).toDF("b", "a", "keys")
     best = met.groupBy("b").agg(F.max(F.struct("keys", "a")).alias("best"))
     return best.select(F.least("best.a", "b").alias("a"), F.greatest("best.a", "b").alias("b")).distinct()
