@@ -6,10 +6,12 @@ indexed. Rare n-grams are indexed one by one. Frequent ones would put many
 documents under one key; from them the prefix is extended, and pairs of
 n-grams are indexed instead. Documents that share keys are then compared.
 
-A group of thousands of near copies shares all its keys. Its members are first
-compared with one document each; after that, only documents that aren't
-connected yet are paired. So no link between separate groups is lost, and no
-group emits all its pairs.
+A group of thousands of edited copies shares most keys. So each document is
+first compared with one other, its pivot: the one that meets others most often.
+Most links show then. Two documents with the same pivot that aren't connected
+yet can be alike only if they also share n-grams that the pivot lacks, their own
+edits. Such pairs are found by those n-grams, and all others by the shared keys.
+So no link is lost, and no group emits all its pairs.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexiforge.llm.arrays import eights, flat_text, from_frames, mix, ranges, slices, to_frame, word_bounds, word_hashes
@@ -36,9 +38,6 @@ BUCKET_BYTES = 16 << 20
 #: Counters of n-grams. An n-gram is frequent if its counter has LEAST more than the mean and what chance adds to it.
 COUNTERS, LEAST = 1 << 23, 10
 
-#: Rounds, at most, in which each document is compared with one other before unconnected ones are paired.
-ROUNDS = 8
-
 _ASCII = np.arange(256)
 _LOWERED = np.where((_ASCII >= 65) & (_ASCII <= 90), _ASCII + 32, _ASCII).astype(np.uint8)
 _HASH_BITS = np.uint64(51)
@@ -115,7 +114,7 @@ def _frequent(texts: DataFrame, n: int) -> np.ndarray:
 
 
 def _keys(column: pa.Array, alike: Alike, frequent: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Index keys with their text; each text's set size, and the keys it must share with a text like it."""
+    """Index keys with their text; each text's set size, the keys it must share with a text like it, and 128 bits that stand for its set."""
     grams, first = sets(column, alike.n, frequent)
     size = np.diff(first)
     # Frequent n-grams fall into classes. Sharing more of them than there are classes means sharing two of one class.
@@ -146,7 +145,8 @@ def _keys(column: pa.Array, alike: Alike, frequent: np.ndarray) -> tuple[np.ndar
         keys.append(mix(mix(grams[rest[same]]) ^ grams[rest[same + wide]]))
         of.append(text[rest[same]])
     need = np.where(rares >= extended, np.minimum(shared, overlap), 0)
-    return np.concatenate(keys), np.concatenate(of), size, need
+    sums = [np.append(np.uint64(0), np.cumsum(mix(grams ^ np.uint64(seed)))) for seed in (0, 0x5851F42D4C957F2D)]
+    return np.concatenate(keys), np.concatenate(of), size, need, *((s[first[1:]] - s[first[:-1]]).view(np.int64) for s in sums)
 
 
 def link_documents(docs: DataFrame, n: int = 5, percent: int = 75, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -165,27 +165,32 @@ def link_documents(docs: DataFrame, n: int = 5, percent: int = 75, id_column: st
     checkpoint_root(docs.sparkSession)
     alike, texts = Alike(n, percent), keyed(docs, id_column, text_column)
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    sizes, shared = _shared_keys(texts, alike, _frequent(texts, n), max(1, -(-total // BUCKET_BYTES)))
+    frequent = _frequent(texts, n)
+    sizes, shared = _shared_keys(texts, alike, frequent, max(1, -(-total // BUCKET_BYTES)))
+
+    # Of documents with the same set, the one with the smallest id stands for all.
+    twins = sizes.where("size > 0").groupBy("set_1", "set_2").agg(F.min("id").alias("one"))
+    twins = sizes.join(twins, ["set_1", "set_2"]).select("id", "one", "size", "need").distinct().checkpoint()
+    singles = twins.where("id = one").groupBy("id").agg(F.max("size").alias("size"), F.min("need").alias("need"))
 
     # Only documents with enough shared keys can have a link.
-    counts = shared.groupBy("id").agg(F.sum("keys").alias("keys")).join(sizes.groupBy("id").agg(F.min("need").alias("need")), "id")
-    able = counts.where(100 * F.col("keys") >= percent * F.col("need") - 100).select("id")  # a smaller text like it needs fewer
-    shared = stored(shared.join(able, "id", "left_semi"), "shared-keys")
-    of_able = able.join(sizes.groupBy("id").agg(F.max("size").alias("size"), F.min("need").alias("need")), "id")
-    able_texts = stored(texts.join(of_able, "id"), "alike-texts")
-
-    labels = able.select("id", F.col("id").alias("label")).checkpoint()
-    tried, left = None, ROUNDS
-    while left >= 0:
-        pairs = _one_each(shared, labels, left) if left else _unconnected(shared, labels, able_texts.select("id", "size", "need"), percent)
-        pairs = pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti")
-        links = _alike(pairs, able_texts, alike).checkpoint()
-        tried = links.select("a", "b") if tried is None else tried.unionAll(links.select("a", "b"))
-        if not links.where("linked").isEmpty():
-            labels = _joined(labels, links.where("linked")).checkpoint()
-            left -= 1
-        else:
-            left = 0 if left else -1  # no round after this would find much
+    able = shared.groupBy("id").agg(F.sum("keys").alias("met")).join(singles, "id")
+    able = able.where(100 * F.col("met") >= percent * F.col("need") - 100)  # a smaller text like it needs fewer
+    shared = stored(shared.join(able.select("id", "met"), "id"), "shared-keys")
+    able_texts = stored(texts.join(able, "id"), "alike-texts")
+
+    labels = twins.select("id", F.col("id").alias("label")).distinct()
+    links = twins.where("id <> one").select(F.col("one").alias("a"), F.col("id").alias("b"))
+    compared = stored(_alike(_pivots(shared), able_texts, alike, frequent), "pivots")
+    links = links.unionAll(compared.where("linked").select("a", "b"))
+    labels = _joined(labels, links).checkpoint()
+    # An id with several texts has no single distance to a pivot, and is its own.
+    pivots = compared.groupBy("b").agg(F.count("*").alias("texts"), F.first("a").alias("pivot"), F.first("inside").alias("inside")).where("texts = 1")
+    about = able.join(labels, "id").join(pivots, F.col("id") == F.col("b"), "left")
+    about = about.select("id", "size", "need", "label", F.coalesce("pivot", "id").alias("pivot"), F.coalesce("inside", "size").alias("inside")).checkpoint()
+    own = compared.select(F.col("b").alias("id"), F.explode("own").alias("key"))
+    pairs = _by_keys(shared, about, percent).unionAll(_by_own(own, about, percent)).distinct()
+    labels = _joined(labels, _alike(pairs, able_texts, alike).where("linked").select("a", "b"))
     labels = labels.groupBy("id").agg(F.min("label").alias("label"))
     out = sizes.join(labels, "id", "left").select("id", "size", F.coalesce("label", "id").alias("label"))
     known = lambda c: F.when(F.col(c) != NO_ID, F.col(c))
@@ -195,6 +200,8 @@ def link_documents(docs: DataFrame, n: int = 5, percent: int = 75, id_column: st
 def _shared_keys(texts: DataFrame, alike: Alike, frequent: np.ndarray, buckets: int) -> tuple[DataFrame, DataFrame]:
     """Set sizes of all documents; and the index keys that two documents or more have, with their documents."""
 
+    found = ["id", "size", "need", "set_1", "set_2"]
+
     def message(ids: list, keys: list) -> pa.RecordBatch:
         ids, keys = np.concatenate(ids), np.concatenate(keys)
         to = (keys >> np.uint64(32)).astype(np.int64) % buckets
@@ -203,17 +210,17 @@ def _shared_keys(texts: DataFrame, alike: Alike, frequent: np.ndarray, buckets:
         full = np.flatnonzero(np.diff(ends))
         rows = [order[ends[b] : ends[b + 1]] for b in full]
         frames = [to_frame(id=np.diff(ids[r], prepend=0), key=keys[r].astype(np.uint32)) for r in rows]
-        return pa.record_batch([pa.array(full, pa.int64()), pa.array(frames, pa.binary()), *[pa.nulls(len(full), pa.int64())] * 3], names=["bucket", "keys", "id", "size", "need"])
+        return pa.record_batch([pa.array(full, pa.int64()), pa.array(frames, pa.binary()), *[pa.nulls(len(full), pa.int64())] * len(found)], names=["bucket", "keys", *found])
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, keys = [], []
         for batch in slices(batches, "text", PIECE_BYTES, PIECE_ROWS):
-            key, of, size, need = _keys(batch.column("text"), alike, frequent)
+            key, of, *about = _keys(batch.column("text"), alike, frequent)
             order = np.argsort(of, kind="stable")
             ids.append(batch.column("id").to_numpy()[of[order]])
             keys.append(key[order])
             none = len(batch)
-            yield pa.record_batch([pa.nulls(none, pa.int64()), pa.nulls(none, pa.binary()), batch.column("id"), pa.array(size), pa.array(need)], names=["bucket", "keys", "id", "size", "need"])
+            yield pa.record_batch([pa.nulls(none, pa.int64()), pa.nulls(none, pa.binary()), batch.column("id"), *map(pa.array, about)], names=["bucket", "keys", *found])
             if len(ids) == PIECES:
                 yield message(ids, keys)
                 ids, keys = [], []
@@ -239,57 +246,84 @@ def _shared_keys(texts: DataFrame, alike: Alike, frequent: np.ndarray, buckets:
         rows, counts = ranges(begins[one], members[one]), members[one]
         return pa.table({"key": np.repeat(groups, counts).view(np.int64), "id": ids[rows], "keys": np.repeat(keys, counts)})
 
-    dealt = texts.mapInArrow(index, "bucket long, keys binary, id long, size long, need long")
+    dealt = texts.mapInArrow(index, ", ".join(["bucket long, keys binary", *(f"{c} long" for c in found)]))
     dealt = stored(dealt, "index-keys")
     shared = dealt.where("bucket is not null").groupBy("bucket").applyInArrow(match, "key long, id long, keys long")
     shared = shared.groupBy("key", "id").agg(F.sum("keys").alias("keys"))
-    return dealt.where("bucket is null").select("id", "size", "need"), stored(shared, "met-keys")
+    return dealt.where("bucket is null").select(*found), stored(shared, "met-keys")
 
 
-def _one_each(shared: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
-    """For each document one other to compare with: of those that lead its keys, the one that leads most.
+def _pivots(shared: DataFrame) -> DataFrame:
+    """For each document b one other, a, to compare with: of those that lead its keys, the one that leads most.
 
-    A key is led by a document of the smallest label, another one each turn.
+    A key is led by the document that meets others most often. In a group of
+    edited copies that is one with few edits of its own, which is like most.
     """
-    placed = shared.join(labels, "id")
-    leaders = placed.groupBy("key").agg(F.min(F.struct("label", F.xxhash64("id", F.lit(turn)).alias("turn"), "id")).alias("leader"), F.max("label").alias("most")).where("leader.label < most")
-    met = placed.join(leaders, "key").where("label <> leader.label").groupBy("id", "leader.id").agg(F.sum("keys").alias("keys")).toDF("b", "a", "keys")
-    best = met.groupBy("b").agg(F.max(F.struct("keys", "a")).alias("best"))
-    return best.select(F.least("best.a", "b").alias("a"), F.greatest("best.a", "b").alias("b")).distinct()
+    leaders = shared.groupBy("key").agg(F.max(F.struct("met", "id")).alias("leader"))
+    led = shared.join(leaders, "key").where("struct(met, id) < leader").groupBy("id", "leader").agg(F.sum("keys").alias("keys"))
+    best = led.groupBy("id").agg(F.max(F.struct("keys", "leader")).alias("best"))
+    return best.select(F.col("best.leader.id").alias("a"), F.col("id").alias("b"))
 
 
-def _unconnected(shared: DataFrame, labels: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
-    """All pairs of documents that aren't connected yet and share the keys that a link needs."""
-    placed = shared.join(labels, "id")
-    open_keys = placed.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least < most").select("key")
-    placed = placed.join(open_keys, "key", "left_semi").select("id", "key", "label", "keys")
-    one, other = (placed.toDF(f"{s}_id", "key", f"{s}_label", f"{s}_keys") for s in "ab")
-    pairs = one.join(other, "key").where("a_label <> b_label and a_id < b_id").groupBy("a_id", "b_id").agg(F.sum("a_keys").alias("keys"))
-    a, b = (sizes.toDF(f"{s}_id", f"{s}_size", f"{s}_need") for s in "ab")
+def _sides(placed: DataFrame, percent: int) -> tuple[DataFrame, DataFrame, Column, Column]:
+    """Both sides of pairs; which pairs are open, of sizes that can be alike; and where n-grams of one pivot can make them alike."""
+    one, other = (placed.select("key", *(F.col(c).alias(f"{s}_{c}") for c in placed.columns if c != "key")) for s in "ab")
     close = 100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size")
+    inside = (100 + percent) * F.least("a_inside", "b_inside") >= percent * (F.col("a_size") + F.col("b_size"))
+    return one, other, F.expr("a_label <> b_label and a_id < b_id") & close, inside
+
+
+def _by_keys(shared: DataFrame, about: DataFrame, percent: int) -> DataFrame:
+    """Pairs that aren't connected yet and share the keys that a link needs."""
+    placed = shared.select("key", "id", "keys").join(about, "id")
+    open_keys = placed.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least < most").select("key")
+    one, other, able, inside = _sides(placed.join(open_keys, "key", "left_semi"), percent)
+    pairs = one.join(other, (one["key"] == other["key"]) & able & ((F.col("a_pivot") != F.col("b_pivot")) | inside))
     # Where one side has rare n-grams only, all that both share are keys.
     need = F.when(F.least("a_need", "b_need") > 0, F.least("a_need", "b_need")).otherwise(1)
-    return pairs.join(a, "a_id").join(b, "b_id").where(close & (F.col("keys") >= need)).select(F.col("a_id").alias("a"), F.col("b_id").alias("b"))
+    met = pairs.groupBy("a_id", "b_id").agg(F.sum("a_keys").alias("keys"), F.first(need).alias("need"))
+    return met.where("keys >= need").select(F.col("a_id").alias("a"), F.col("b_id").alias("b"))
+
+
+def _by_own(own: DataFrame, about: DataFrame, percent: int) -> DataFrame:
+    """Pairs with the same pivot that aren't connected yet and share an n-gram that it lacks."""
+    placed = own.join(about.drop("need"), "id")
+    open_keys = placed.groupBy("pivot", "key").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least < most").select("pivot", "key")
+    one, other, able, inside = _sides(placed.join(open_keys, ["pivot", "key"], "left_semi"), percent)
+    same = (one["key"] == other["key"]) & (F.col("a_pivot") == F.col("b_pivot"))
+    return one.join(other, same & able & ~inside).select(F.col("a_id").alias("a"), F.col("b_id").alias("b"))
 
 
-def _alike(pairs: DataFrame, texts: DataFrame, alike: Alike) -> DataFrame:
-    """Compare the whole sets of each pair: a, b, linked."""
+def _alike(pairs: DataFrame, texts: DataFrame, alike: Alike, frequent: np.ndarray | None = None) -> DataFrame:
+    """Compare the whole sets of each pair: a, b, linked, and inside, the n-grams they share.
+
+    With frequent, own has n-grams of b that a lacks, rare ones first: as many
+    as it takes to meet every text that is like b but has other n-grams of a.
+    """
     one, other = (texts.select(F.col("id").alias(s), F.col("text").alias(f"text_{s}")) for s in "ab")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text_a", PIECE_BYTES, PIECE_ROWS):
-            grams, rows, sizes = [], [], []
+            whole, sizes = [], []
             for side in ("text_a", "text_b"):
-                found, first = sets(batch.column(side), alike.n)
-                grams.append(found)
+                found, first = sets(batch.column(side), alike.n, frequent)
                 sizes.append(np.diff(first))
-                rows.append(np.repeat(np.arange(len(batch), dtype=np.uint64), sizes[-1]))
-            both = np.sort((np.concatenate(rows) << np.uint64(52)) | np.concatenate(grams))
-            shared = np.bincount((both[1:][both[1:] == both[:-1]] >> np.uint64(52)).astype(np.int64), minlength=len(batch))
+                whole.append((np.repeat(np.arange(len(batch), dtype=np.uint64), sizes[-1]) << np.uint64(52)) | found)
+            met = np.isin(whole[1], whole[0], assume_unique=True)
+            row = (whole[1] >> np.uint64(52)).astype(np.int64)
+            shared = np.bincount(row[met], minlength=len(batch))
             linked = (shared > 0) & (100 * shared >= alike.percent * (sizes[0] + sizes[1] - shared))
-            yield pa.record_batch([batch.column("a"), batch.column("b"), pa.array(linked)], names=["a", "b", "linked"])
-
-    return pairs.join(one, "a").join(other, "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long, linked boolean")
+            own = pa.nulls(len(batch), pa.list_(pa.int64()))
+            if frequent is not None:
+                lacked = sizes[1] - shared
+                kept = np.minimum(lacked, lacked + 1 - (-(-sizes[1] * alike.percent // 100) - shared))
+                begins = np.cumsum(lacked) - lacked
+                values = whole[1][~met][ranges(begins, kept)] & np.uint64((1 << 52) - 1)
+                own = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(kept)), pa.int32()), pa.array(values.view(np.int64)))
+            yield pa.record_batch([batch.column("a"), batch.column("b"), pa.array(linked), pa.array(shared), own], names=["a", "b", "linked", "inside", "own"])
+
+    joined = pairs.join(one, "a").join(other, "b").select("a", "b", "text_a", "text_b")
+    return joined.mapInArrow(compare, "a long, b long, linked boolean, inside long, own array<long>")
 
 
 def _joined(labels: DataFrame, links: DataFrame) -> DataFrame:
