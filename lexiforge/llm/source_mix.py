@@ -18,7 +18,7 @@ from pyspark.sql.window import Window
 #: Words in a block.
 BLOCK = 64
 
-#: Words in a shard, unless the corpus would have more than SHARDS of them.
+#: Words in a source's shard, unless the corpus would have more than SHARDS of them.
 SHARD_WORDS = 1 << 18
 SHARDS = 1 << 16
 
@@ -75,14 +75,18 @@ def mix(docs: DataFrame, size: Column, weights: tuple[float, ...] = (3, 1, 2), s
     """
     docs = docs.withColumn("size", F.coalesce(size, F.lit(0)).cast("long")).drop("source_size", "target", "taken")
     rows = docs.select(F.struct("*").alias("row"), F.col("size"), docs[source_column].cast("string").alias("source"), F.xxhash64(docs[id_column], F.lit(seed)).alias("place"))
-    total = rows.agg(F.sum("size")).first()[0] or 0
+    totals = rows.groupBy("source").agg(F.sum("size").alias("words")).toPandas()
+    total = int(totals["words"].sum())
     spread = max(SHARD_WORDS, -(-total // SHARDS))
-    # A source's shards follow from the hash of the id, so that the hot source is spread like all others.
-    shard = F.pmod(F.col("place"), F.lit(max(1, -(-total // spread)))).alias("shard")
-    sizes = rows.groupBy("source", shard).agg(F.sum("size").alias("words")).toPandas()
+    # Shards follow from the source's own words, so that each has many blocks however large the corpus is.
+    shards = [(s if isinstance(s, str) else None, max(1, -(-int(n) // spread))) for s, n in zip(totals["source"], totals["words"])]
+    shards = F.broadcast(rows.sparkSession.createDataFrame(shards, "in_source string, shards long"))
+    # A document's shard follows from the hash of its id, so that the hot source is spread like all others.
+    rows = rows.join(shards, F.col("source").eqNullSafe(F.col("in_source"))).withColumn("shard", F.pmod("place", "shards"))
+    sizes = rows.groupBy("source", "shard").agg(F.sum("size").alias("words")).toPandas()
     quotas = rows.sparkSession.createDataFrame(_quotas(sizes, weights, share * total, repeats), _QUOTAS)
 
-    rows = rows.withColumn("shard", shard).join(quotas, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("shard") == F.col("of_shard")))
+    rows = rows.join(quotas, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("shard") == F.col("of_shard")))
     order = Window.partitionBy("of_source", "of_shard").orderBy("place", "size").rowsBetween(Window.unboundedPreceding, 0)
     rows = rows.withColumn("end", F.sum("size").over(order))
     taken = F.col("whole") * F.col("size") + _selected(F.col("end"), seed) - _selected(F.col("end") - F.col("size"), seed)

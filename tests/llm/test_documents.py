@@ -81,6 +81,14 @@ def test_mix_is_near_its_targets(spark):
     assert ((got.taken >= 0) & (got.taken <= 2 * got["size"])).all()
 
 
+def test_small_source_in_a_large_corpus_is_near_its_target(spark):
+    small = spark.range(10_000).select(F.col("id").alias("doc_id"), F.lit("small").alias("source"), F.lit(100).alias("size"))
+    large = spark.range(10_000, 11_000).select(F.col("id").alias("doc_id"), F.lit("large").alias("source"), F.lit(5_000_000).alias("size"))
+    got = mix(small.union(large), F.col("size")).where("source = 'small'").agg(F.sum("taken").alias("taken"), F.max("target").alias("target")).first()
+    assert got.target == 2_000_000
+    assert abs(got.taken - got.target) < 0.01 * got.target, got
+
+
 def test_line_marginals_equal_all_labellings():
     scores, stay, first = np.array([0.5, -1.0, 2.0, 0.3]), 0.7, np.array([0, 3, 4])
     good, _ = line_crf._marginals(scores, stay, first)
