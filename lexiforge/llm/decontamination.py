@@ -3,8 +3,8 @@
 Both sides are brought to templates: numbers, names and units become typed
 placeholders (slots). Windows of template words are hash-joined. Where the
 slots of a match were changed, each value of the question must have become
-one and the same value throughout; that tells a question with new parameters
-from a chance likeness.
+one and the same value throughout the occurrence; that tells a question with
+new parameters from a chance likeness.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from lexiforge.llm.arrays import flat_text, mix, scatter, slices, word_bounds, word_hashes
 from lexiforge.llm.windows import PIECE_BYTES
@@ -23,6 +24,9 @@ from lexiforge.llm.windows import PIECE_BYTES
 WINDOW = 8
 LITERAL = 4
 
+#: Words by which a match may shift within one occurrence, as where a name got longer. Occurrences lie at least a window apart.
+SHIFT = WINDOW // 2
+
 #: Bits of the filter that documents' windows pass before the join: 2 MB, whatever the benchmark's size.
 FILTER_BITS = 24
 
@@ -112,9 +116,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.5,
     """Pairs of a document and a benchmark item that it contains.
 
     A document contains an item if it has at least least_share of the item's
-    windows, either unchanged or with slots changed consistently. Gives the
-    ids, n_windows (of the item), n_found, n_unchanged, and reparameterised
-    (true if the match rests on changed slots).
+    windows, either unchanged or with slots changed consistently, over the
+    whole text or in one occurrence. Gives the ids, n_windows (of the item),
+    n_found and n_unchanged (where it was found), and reparameterised (true if
+    the match rests on changed slots).
 
     Null and empty texts match nothing, nor do texts and items of fewer than
     eight words. Repeated rows of either table count once. Rows without an id
@@ -125,14 +130,30 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.5,
     items = items.select(F.col("id").alias("item"), F.col("place").alias("item_place"), "template", F.col("slots").alias("item_slots")).distinct()
     totals = items.groupBy("item").agg(F.count_distinct("item_place").alias("n_windows"))
     found = template_windows(docs.where(docs[id_column].isNotNull()), id_column, text_column, passes)
-    hits = found.join(items, "template").select("id", "item", "item_place", (F.col("slots") == F.col("item_slots")).alias("same"), "slots", "item_slots")
-    counts = hits.groupBy("id", "item", "item_place").agg(F.max("same").alias("same")).groupBy("id", "item")
+    hits = _by_occurrence(found.join(items, "template"))
+    pair = ["id", "item", "part"]
+    counts = hits.groupBy(*pair, "item_place").agg(F.max("same").alias("same")).groupBy(*pair)
     counts = counts.agg(F.count("*").alias("n_found"), F.count_if("same").alias("n_unchanged"))
     pairs = F.filter(F.arrays_zip(F.col("item_slots").alias("old"), F.col("slots").alias("new")), lambda p: p["old"] != 0)
-    values = hits.where("not same").select("id", "item", F.explode(pairs).alias("p")).groupBy("id", "item", "p.old").agg((F.min("p.new") != F.max("p.new")).alias("mixed"))
-    mixed = values.groupBy("id", "item").agg(F.max("mixed").alias("mixed"))
-    judged = counts.join(mixed, ["id", "item"], "left").join(totals, "item")
+    values = hits.where("not same").select(*pair, F.explode(pairs).alias("p")).groupBy(*pair, "p.old").agg((F.min("p.new") != F.max("p.new")).alias("mixed"))
+    mixed = values.groupBy(*pair).agg(F.max("mixed").alias("mixed"))
+    judged = counts.join(mixed, pair, "left").join(totals, "item")
     least = F.col("n_windows") * least_share
     exact, consistent = F.col("n_unchanged") >= least, ~F.coalesce("mixed", F.lit(False))
     kept = judged.where((F.col("n_found") >= least) & (exact | consistent))
-    return kept.select(F.col("id").alias(id_column), F.col("item").alias(item_column), "n_windows", "n_found", "n_unchanged", (~exact).alias("reparameterised"))
+    best = kept.groupBy("id", "item", "n_windows").agg(F.max(F.struct(exact.alias("exact"), "n_found", "n_unchanged")).alias("best"))
+    return best.select(F.col("id").alias(id_column), F.col("item").alias(item_column), "n_windows", "best.n_found", "best.n_unchanged", (~F.col("best.exact")).alias("reparameterised"))
+
+
+def _by_occurrence(hits: DataFrame) -> DataFrame:
+    """Each hit as part of the whole text, of its offset between text and item, and of the run of neighbouring offsets.
+
+    A single offset tells apart the places of an item that repeats itself; a
+    run holds an occurrence together whose names have more or fewer words.
+    """
+    hits = hits.select("id", "item", "item_place", (F.col("place") - F.col("item_place")).alias("offset"), (F.col("slots") == F.col("item_slots")).alias("same"), "slots", "item_slots")
+    order = Window.partitionBy("id", "item").orderBy("offset")
+    hits = hits.withColumn("opens", F.coalesce(F.col("offset") - F.lag("offset").over(order) > SHIFT, F.lit(False)).cast("long"))
+    hits = hits.withColumn("run", F.sum("opens").over(order))
+    parts = [F.struct(F.lit(kind).alias("kind"), at.alias("at")) for kind, at in (("text", F.lit(0).cast("long")), ("offset", F.col("offset")), ("run", F.col("run")))]
+    return hits.select("id", "item", "item_place", "same", "slots", "item_slots", F.explode(F.array(*parts)).alias("part"))

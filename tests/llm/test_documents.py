@@ -51,6 +51,21 @@ def test_leaks_with_other_numbers(spark):
     assert {(r.doc_id, r.item_id, r.reparameterised) for r in got} == {(1, 1, True), (5, 1, False)}
 
 
+def test_leaks_are_judged_by_occurrence(spark):
+    """Made-up exercise sheets: versions of one question side by side, and a chance likeness far from a true match."""
+    item = "A train leaves Boston at 7 with 30 km to go and 31 riders on board, when does it get to Denver?"
+    version = "A train leaves {} at {} with {} miles to go and {} riders on board, when does it get to {}?"
+    first, second = version.format("Berlin", 9, 55, 56, "Munich"), version.format("Rome", 8, 12, 13, "Turin")
+    longer = version.format("New York", 9, 55, 56, "Munich")
+    stray = "They had 80 miles to go and 90 riders on board, when " + "it rained " * 200
+    docs = [(1, first + " " + second), (2, stray + first), (3, longer + " " + second)]
+    got = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.reparameterised) for r in got} == {(1, True), (2, True), (3, True)}
+    same = "A train leaves Boston at 7 with 30 km to go and 30 riders on board, when does it get to Denver?"
+    got = find_leaks(spark.createDataFrame([(1, first), (2, first + " " + second)], "doc_id long, text string"), spark.createDataFrame([(1, same)], "item_id long, text string"))
+    assert got.count() == 0  # 30 became two values within each version
+
+
 def test_rule_inputs(spark):
     docs = [(1, None), (2, ""), (3, "a b " * 40), (4, "a\x0bb c\r\nd#\n \nd\nd")]
     got = judge(spark.createDataFrame([(*r, None, "s") for r in docs], "doc_id long, text string, lang string, source string"), F.col("n_words") < 20).collect()
