@@ -5,10 +5,14 @@ placeholders (slots). Windows of template words are hash-joined. Where the
 slots of a match were changed, each value of the question must have become
 one and the same value throughout the occurrence; that tells a question with
 new parameters from a chance likeness.
+
+Items too short for a window, or made mostly of slots, are found by their
+unchanged words.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -44,11 +48,50 @@ _BREAKS = (_ASCII < 128) & ~_DIGIT & ~_UPPER & ~((_ASCII >= 97) & (_ASCII <= 122
 _SENTENCE_END = np.isin(_ASCII, [ord(c) for c in ".!?:\n"])
 _NUMBER, _NAME, _UNIT = (np.uint64(k) for k in (1, 2, 3))
 
+#: Blocks of scripts that put no spaces between words: Thai to Myanmar, Khmer, Han with kana, Yi, compatibility forms.
+_UNSPACED = ((0x0E00, 0x109F), (0x1780, 0x17FF), (0x2E80, 0x312F), (0x31A0, 0xA4CF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F))
+
+
+def _characters() -> np.ndarray:
+    """For each character of up to three bytes: 1 if it is a word of its own, the ASCII mark it reads as if it ends a word, or else 0."""
+    out = np.zeros(1 << 16, np.uint8)
+    for low, high in _UNSPACED:
+        out[low : high + 1] = 1
+    out[[c for c in range(128, 1 << 16) if unicodedata.category(chr(c))[0] in "PZ"]] = ord(" ")
+    out[[ord(c) for c in "\u3002\uff01\uff1f\uff1a\uff0e"]] = ord(".")
+    return out
+
+
+_CHARACTERS = _characters()
+
+
+def _split(flat: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The text with ASCII marks for others, and the bounds of characters that are words of their own."""
+    lead = np.flatnonzero(flat >= 0xC2)
+    if not len(lead):
+        return flat, lead
+    first, second, third = (flat[lead + k].astype(np.int64) for k in range(3))
+    code = np.where(first < 0xE0, (first & 31) << 6 | second & 63, (first & 15) << 12 | (second & 63) << 6 | third & 63)
+    width = np.where(first < 0xE0, 2, np.where(first < 0xF0, 3, 4))
+    kind = np.where(width < 4, _CHARACTERS[code], (first == 0xF0) & (second >= 0xA0))  # four bytes: rarer Han characters
+    flat, marks = flat.copy(), kind > 1
+    for k in range(3):
+        some = marks & (width > k)
+        flat[lead[some] + k] = kind[some]
+    alone = kind == 1
+    return flat, np.union1d(lead[alone], (lead + width)[alone])
+
 
 def _words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Template words, the values they stand for, which are slots, and each text's first word."""
     flat, offsets = flat_text(column)
+    flat, bounds = _split(flat)
     starts, ends, first = word_bounds(flat, offsets, _BREAKS)
+    if len(bounds):
+        word = np.searchsorted(starts, bounds, side="right") - 1
+        bounds = bounds[(word >= 0) & (bounds > starts[word]) & (bounds < ends[word])]
+        starts, ends = np.sort(np.append(starts, bounds)), np.sort(np.append(ends, bounds))
+        first = np.searchsorted(starts, offsets)
     values = word_hashes(_LOWERED[flat], starts, ends)
     number = _DIGIT[flat[starts]]
     opens = np.ones(len(starts), bool)
@@ -67,9 +110,24 @@ def _unit_hashes() -> np.ndarray:
     return word_hashes(flat, offsets[:-1], offsets[1:])
 
 
-def _windows(column: pa.Array, passes: np.ndarray | None) -> tuple[np.ndarray, ...]:
+def _passing(prints: np.ndarray, passes: np.ndarray | None) -> np.ndarray:
+    """Which hashes may be in the benchmark."""
+    if passes is None:
+        return np.ones(len(prints), bool)
+    at = prints >> np.uint64(64 - FILTER_BITS)
+    return (passes[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) > 0
+
+
+def _inside(places: np.ndarray, length: int, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Those places from where so many words lie within one text, and their texts."""
+    text = np.searchsorted(first, places, side="right") - 1
+    inside = places + length <= first[text + 1]
+    return places[inside], text[inside]
+
+
+def _windows(words: tuple[np.ndarray, ...], passes: np.ndarray | None) -> tuple[np.ndarray, ...]:
     """Text, place, template hash and slot values (0: not a slot) of each window that passes."""
-    template, values, slot, first = _words(column)
+    template, values, slot, first = words
     prints, span = template, 1
     while span < WINDOW:
         wider = scatter(prints[:-span])
@@ -78,28 +136,65 @@ def _windows(column: pa.Array, passes: np.ndarray | None) -> tuple[np.ndarray, .
     prints = mix(prints)
     literal = np.append(0, np.cumsum(~slot))
     good = literal[WINDOW:] - literal[:-WINDOW] >= LITERAL if len(slot) >= WINDOW else np.zeros(0, bool)
-    if passes is not None:
-        at = prints >> np.uint64(64 - FILTER_BITS)
-        good &= (passes[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) > 0
-    places = np.flatnonzero(good)
-    text = np.searchsorted(first, places, side="right") - 1
-    inside = places + WINDOW <= first[text + 1]
-    places, text = places[inside], text[inside]
+    places, text = _inside(np.flatnonzero(good & _passing(prints, passes)), WINDOW, first)
     slots = np.where(slot, values | np.uint64(1), np.uint64(0)).astype(np.int64)
     return text, places - first[text], prints[places].astype(np.int64), slots[places[:, None] + np.arange(WINDOW)]
 
 
-def template_windows(texts: DataFrame, id_column: str, text_column: str, passes: np.ndarray | None = None) -> DataFrame:
-    """One row for each template window (that passes the filter): id, place, template, slots."""
+def _sequences(words: tuple[np.ndarray, ...], lengths: list[int], passes: np.ndarray | None) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each length: text, place and hash of the sequences of so many unchanged words that pass."""
+    _, values, _, first = words
+    prints = values
+    for length in range(1, max(lengths, default=0) + 1):
+        if length > 1:
+            prints = scatter(prints[:-1]) + values[length - 1 :]
+        if length in lengths:
+            keys = mix(prints ^ np.uint64(length))
+            places, text = _inside(np.flatnonzero(_passing(keys, passes)), length, first)
+            yield length, text, places - first[text], keys[places].astype(np.int64)
+
+
+def _item_windows(column: pa.Array) -> tuple[np.ndarray, ...]:
+    """Windows of each item, or its unchanged words where it has none: all of them, or WINDOW at a time. length is 0 for windows."""
+    words = _words(column)
+    found = [(*_windows(words, None), 0)]
+    size = np.minimum(np.diff(words[3]), WINDOW)
+    size[found[0][0]] = 0
+    for length, text, place, key in _sequences(words, sorted(set(size.tolist()) - {0}), None):
+        own = size[text] == length
+        found.append((text[own], place[own], key[own], np.zeros((own.sum(), WINDOW), np.int64), length))
+    return (*(np.concatenate([f[k] for f in found]) for k in range(4)), np.repeat([f[4] for f in found], [len(f[0]) for f in found]))
+
+
+def _text_windows(column: pa.Array, passes: np.ndarray, lengths: list[int]) -> tuple[np.ndarray, ...]:
+    """Windows of each text, and its sequences of unchanged words of these lengths, each once."""
+    words = _words(column)
+    found = [(*_windows(words, passes), 0)]
+    for length, text, place, key in _sequences(words, lengths, passes):
+        order = np.lexsort((place, key, text))
+        text, place, key = text[order], place[order], key[order]
+        new = np.ones(len(text), bool)
+        new[1:] = (text[1:] != text[:-1]) | (key[1:] != key[:-1])
+        found.append((text[new], place[new], key[new], np.zeros((new.sum(), WINDOW), np.int64), length))
+    return (*(np.concatenate([f[k] for f in found]) for k in range(4)), np.repeat([f[4] for f in found], [len(f[0]) for f in found]))
+
+
+def template_windows(texts: DataFrame, id_column: str, text_column: str, passes: np.ndarray | None = None, lengths: list[int] | None = None) -> DataFrame:
+    """One row for each window: id, place, template, slots, and length (of a sequence of unchanged words; 0 for template windows).
+
+    With a filter, those of texts that pass it; without, those that stand for a benchmark item.
+    """
     texts = texts.select(texts[id_column].alias("id"), texts[text_column].cast("string").alias("text"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", PIECE_BYTES):
-            text, place, template, slots = _windows(batch.column("text"), passes)
+            column = batch.column("text")
+            text, place, template, slots, length = _item_windows(column) if passes is None else _text_windows(column, passes, lengths or [])
             lists = pa.ListArray.from_arrays(pa.array(np.arange(len(text) + 1, dtype=np.int32) * WINDOW), pa.array(slots.ravel()))
-            yield pa.record_batch([batch.column("id").take(pa.array(text)), pa.array(place), pa.array(template), lists], names=["id", "place", "template", "slots"])
+            columns = [batch.column("id").take(pa.array(text)), pa.array(place), pa.array(template), lists, pa.array(length, pa.int32())]
+            yield pa.record_batch(columns, names=["id", "place", "template", "slots", "length"])
 
-    return texts.mapInArrow(cut, f"id {texts.schema['id'].dataType.simpleString()}, place long, template long, slots array<long>")
+    return texts.mapInArrow(cut, f"id {texts.schema['id'].dataType.simpleString()}, place long, template long, slots array<long>, length int")
 
 
 def _filter(windows: DataFrame) -> np.ndarray:
@@ -121,15 +216,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.5,
     n_found and n_unchanged (where it was found), and reparameterised (true if
     the match rests on changed slots).
 
-    Null and empty texts match nothing, nor do texts and items of fewer than
-    eight words. Repeated rows of either table count once. Rows without an id
+    An item without a window, as it is short or mostly numbers and names, is
+    found unchanged only: its words in a row, eight at a time if it has more.
+    So an item of one word is in every text with that word. Characters of
+    scripts without spaces count as words.
+
+    Null and empty texts match nothing. Repeated rows of either table count once. Rows without an id
     are left out.
     """
     items = template_windows(benchmark.where(benchmark[item_column].isNotNull()), item_column, item_text)
     passes = _filter(items)
+    lengths = [r.length for r in items.where("length > 0").select("length").distinct().collect()]
     items = items.select(F.col("id").alias("item"), F.col("place").alias("item_place"), "template", F.col("slots").alias("item_slots")).distinct()
     totals = items.groupBy("item").agg(F.count_distinct("item_place").alias("n_windows"))
-    found = template_windows(docs.where(docs[id_column].isNotNull()), id_column, text_column, passes)
+    found = template_windows(docs.where(docs[id_column].isNotNull()), id_column, text_column, passes, lengths).drop("length")
     hits = _by_occurrence(found.join(items, "template"))
     pair = ["id", "item", "part"]
     counts = hits.groupBy(*pair, "item_place").agg(F.max("same").alias("same")).groupBy(*pair)

@@ -66,6 +66,16 @@ def test_leaks_are_judged_by_occurrence(spark):
     assert got.count() == 0  # 30 became two values within each version
 
 
+def test_items_without_a_window_are_found_unchanged(spark):
+    """Made-up documents around short questions, rows of numbers, and questions in scripts without spaces."""
+    items = ["Who wrote the novel War and Peace?", "What is 17 * 24 + 36?", "Add 3 5 8 13 21 34 55 89 144 now", "\u4ece\u5317\u4eac\u5230\u4e0a\u6d77\u6709\u591a\u5c11\u516c\u91cc\uff1f", "\u8c01\u5199\u7684\uff1f", "", "?"]
+    docs = [f"Well, so: {item} That was it." for item in items[:3]] + [f"\u8bf7\u95ee{item}\u8c22\u8c22" for item in items[3:5]]
+    docs += ["Who wrote the novel War or Peace?", "What is 17 * 24 + 37?", "Add 3 5 8 14 21 34 56 89 144 now", "", "What is 17 * 24", "+ 36?"]
+    table = lambda texts, key: spark.createDataFrame(list(enumerate(texts)), f"{key} long, text string").coalesce(1)
+    got = find_leaks(table(docs, "doc_id"), table(items, "item_id")).collect()
+    assert sorted((r.doc_id, r.item_id, r.reparameterised) for r in got) == [(k, k, False) for k in range(5)]
+
+
 def test_rule_inputs(spark):
     docs = [(1, None), (2, ""), (3, "a b " * 40), (4, "a\x0bb c\r\nd#\n \nd\nd")]
     got = judge(spark.createDataFrame([(*r, None, "s") for r in docs], "doc_id long, text string, lang string, source string"), F.col("n_words") < 20).collect()
