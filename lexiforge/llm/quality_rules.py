@@ -31,11 +31,11 @@ RATES = {"word_length": (1.0, True), "symbols_per_word": (0.05, False), "repeate
 
 
 def measure(docs: DataFrame, text_column: str = "text") -> DataFrame:
-    """Add the rule inputs of each whole text: n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words.
+    """Add the rule inputs of each whole text: n_words, word_chars, n_symbols, n_lines (with a word), n_dup_lines, n_repeat_words.
 
     Columns of those names are replaced. A null text has no words.
     """
-    docs = docs.drop("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    docs = docs.drop("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
     text = F.coalesce(docs[text_column].cast("string"), F.lit(""))
     rest = F.struct(*[docs[c] for c in docs.columns if c.lower() != text_column.lower()]).alias("row")
     docs = docs.select(rest, text.alias("text"))
@@ -47,6 +47,7 @@ def measure(docs: DataFrame, text_column: str = "text") -> DataFrame:
         "n_symbols",
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
+        F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.when(
             F.size("words") > WINDOW,
@@ -54,7 +55,7 @@ def measure(docs: DataFrame, text_column: str = "text") -> DataFrame:
         ).alias("windows"),
     )
     repeated = F.when(F.size(F.array_distinct("windows")) < F.size("windows"), _words_in_repeats("windows")).otherwise(0)
-    return docs.select("row.*", "n_words", "word_chars", "n_symbols", "n_dup_lines", repeated.cast("long").alias("n_repeat_words"))
+    return docs.select("row.*", "n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", repeated.cast("long").alias("n_repeat_words"))
 
 
 def _words_in_repeats(windows: str) -> Column:
@@ -108,7 +109,7 @@ def judge(docs: DataFrame, base_failed: Column, groups: tuple[str, str] = ("lang
         measured["n_words"].cast("double").alias("n_words"),
         (F.col("word_chars") / words).alias("word_length"),
         (F.col("n_symbols") / words).alias("symbols_per_word"),
-        (F.col("n_dup_lines") / words).alias("repeated_line_share"),
+        (F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1))).alias("repeated_line_share"),
         (F.col("n_repeat_words") / words).alias("repeated_word_share"),
     ).checkpoint()
     keys = ["group_0", "group_1"]

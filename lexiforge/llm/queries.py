@@ -31,7 +31,7 @@ def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule inputs of each document, and whether it stays."""
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     judged = quality_rules.judge(table(spark, tables_dir, "documents").select("doc_id", "text", "lang", "source"), failed)
-    return judged.drop("lang", "source")
+    return judged.drop("lang", "source", "n_lines")
 
 
 def line_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -84,6 +84,15 @@ def test_rule_inputs(spark):
     assert {r.doc_id for r in got if r.kept} <= {3}
 
 
+def test_notice_on_every_second_line_goes(spark):
+    """Made-up texts of sixty lines; in the last, half of the lines are one notice."""
+    line = lambda k, n: " ".join(f"w{k}x{n}y{i}" for i in range(7))
+    texts = ["\n".join(line(k, n) for n in range(60)) for k in range(60)]
+    texts.append("\n".join(line(60, n) if n % 2 else "tonight everyone receives letters quickly" for n in range(60)))
+    docs = spark.createDataFrame([(k, t, "en", "s") for k, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    assert [r.doc_id for r in judge(docs, F.col("n_words") < 20).where("not kept").collect()] == [60]
+
+
 def test_apportionment_gives_the_highest_quotients():
     pick = random.Random(2)
     for _ in range(200):
