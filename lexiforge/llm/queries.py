@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiforge.llm import decontamination, html_extraction, line_crf, ngram_join, quality_rules, source_mix, substring_dedup, suffix_dedup
+from lexiforge.llm import decontamination, html_extraction, line_crf, ngram_join, quality_rules, source_mix, substring_dedup, suffix_dedup, toxicity, whitening
 from lexiforge.session import checkpoint_root
 from lexiforge.sources.corpora import table
 
@@ -64,3 +64,21 @@ def repeated_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents without the 20-word windows that occur earlier, as digests."""
     kept = substring_dedup.remove_repeated_windows(table(spark, tables_dir, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding on the four leading components, in steps of 1/256 and scaled to unit variance."""
+    vectors = whitening.on_grid(table(spark, tables_dir, "embeddings").select("vec_id", "embedding"), "embedding", 256)
+    distinct = whitening.distinct_vectors(vectors, "x")
+    model = whitening.fit(distinct, 4)
+    error = whitening.identity_error(distinct, model)
+    found = whitening.whiten(vectors.select("vec_id", "x"), "x", model)
+    return found.select("vec_id", "component", F.lit(model.n).cast("long").alias("n"), F.col("deviation").try_cast("long").alias("deviation"), "whitened", "explained", F.lit(error).alias("identity_error"))
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of each document by a lexicon that never saw the held-out third's labels."""
+    docs, labels = table(spark, tables_dir, "documents").select("doc_id", "text"), table(spark, tables_dir, "labels")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(3)) == 1
+    scored = toxicity.score(docs, toxicity.learn(docs, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
