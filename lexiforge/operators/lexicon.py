@@ -33,7 +33,7 @@ def rank_words(lexicon: DataFrame) -> DataFrame:
     """
     ranked = running_totals(
         lexicon.select("word", "freq"),
-        order=[F.col("freq").desc(), F.col("word").asc()],
+        order=[-F.col("freq"), F.col("word")],
         values={"rows": F.lit(1)},
     )
     return ranked.select((F.col("before_rows") + 1).alias("rank"), "word", "freq")
