@@ -4,11 +4,13 @@
 mode every statistic is scoped to a block, so the n-gram work stays inside
 the task holding the block and only the words are shuffled.  In the
 whole-corpus mode each group's text is one long text; blocks become tiles
-whose edges are bridged, and the counts are aggregated across tiles.
+whose edges are bridged.  Counts are combined inside each tile before they are
+summed over tiles, and what a tile must look for is sent to it.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -17,14 +19,7 @@ from pyspark.sql import functions as F
 
 from lexiforge.operators.blocking import assign_blocks, dense_block_index
 from lexiforge.operators.lexicon import merge_lexicons, select_words
-from lexiforge.operators.ngrams import (
-    SLOT,
-    context_pieces,
-    default_partitions,
-    ngram_grams,
-    ngram_occurrences,
-    single_chars,
-)
+from lexiforge.operators.ngrams import SLOT, context_pieces, default_partitions, ngram_grams, ngram_occurrences
 from lexiforge.operators.scoring import (
     cohesion_scores,
     cohesive_candidates,
@@ -36,6 +31,11 @@ from lexiforge.operators.scoring import (
 from lexiforge.params import WordParams
 from lexiforge.session import stored
 
+# Blocks that a task may hold tables of in memory at once, and the most
+# partitions that blocks are spread over.  Beyond both, joins sort and spill.
+BLOCKS_PER_TASK = 16
+MAX_PARTITIONS = 20_000
+
 WHOLE_TEXT = "_text"
 
 
@@ -61,7 +61,6 @@ class WordDiscovery:
         n_buckets: int | None = None,
     ) -> None:
         self.params = params
-        self.n_partitions = default_partitions(corpus)
         self.order = list(order)
         self.whole_corpus = whole_corpus
         self.keys = list(groups)
@@ -73,29 +72,48 @@ class WordDiscovery:
         # Scope of each statistic: a block (with its internal partition slot),
         # or the whole text of a group.
         self.stat_scope = groups if whole_corpus else [*groups, SLOT, "block_id"]
-        self.block_scope = [*groups, "block_id"]
+        self.block = [*groups, SLOT, "block_id"]
         self.corpus = corpus
         self.pieces = assign_blocks(
             corpus, self.order, params.block_bytes, scope=groups, text=text,
             copies_possible=copies_possible, n_buckets=n_buckets,
         )
-        if self.keys and not whole_corpus:
+        if self.keys:
             # Number blocks across groups so that they spread evenly over tasks.
             self.pieces = dense_block_index(corpus, self.pieces, groups, params.block_bytes, text)
 
     # -- text -------------------------------------------------------------
+    @cached_property
+    def placed(self) -> DataFrame:
+        """The pieces, written once: every pass over the text starts here."""
+        columns = ["block_id", "char_start", "clean", "n_chars", "block_copies", "total_chars"]
+        if "block_index" in self.pieces.columns:
+            columns.append("block_index")
+        return stored(self.pieces.select(*self.groups, *columns), "pieces")
+
+    @cached_property
+    def n_blocks(self) -> int:
+        last = self.placed.agg(F.max("block_index" if "block_index" in self.placed.columns else "block_id").alias("b")).collect()[0].b
+        return 0 if last is None else int(last) + 1
+
+    @cached_property
+    def n_partitions(self) -> int:
+        """Partitions that the blocks are dealt over: enough for ``BLOCKS_PER_TASK`` each."""
+        return max(default_partitions(self.corpus), min(MAX_PARTITIONS, math.ceil(self.n_blocks / BLOCKS_PER_TASK)))
+
+    @property
+    def join_hint(self) -> str:
+        """Hash tables while a task's blocks fit in memory, else a join that spills."""
+        return "shuffle_hash" if self.n_blocks <= self.n_partitions * BLOCKS_PER_TASK else "merge"
+
     @cached_property
     def context(self) -> DataFrame:
         return context_pieces(
-            self.pieces, self.groups, self.params.max_len, span_blocks=self.whole_corpus, n_partitions=self.n_partitions
+            self.placed, self.groups, self.params.max_len, span_blocks=self.whole_corpus, n_partitions=self.n_partitions
         )
 
-    def occurrences(self, with_position: bool = True, min_len: int = 1, start_filter: DataFrame | None = None) -> DataFrame:
-        occ = ngram_occurrences(
-            self.context, self.groups, self.params.max_len, with_position=with_position, min_len=min_len,
-            start_filter=start_filter, filter_scope=self.stat_scope, co_partitioned=not self.whole_corpus,
-        )
-        return occ.drop("block_id", SLOT) if self.whole_corpus else occ
+    def occurrences(self, with_position: bool = True, min_len: int = 1) -> DataFrame:
+        return ngram_occurrences(self.context, self.groups, self.params.max_len, with_position=with_position, min_len=min_len)
 
     # -- counts and scores ------------------------------------------------
     @cached_property
@@ -105,35 +123,55 @@ class WordDiscovery:
         return ngram_counts(grams, self.stat_scope, extra=["n_text"])
 
     @cached_property
-    def frequent(self) -> DataFrame:
-        """Frequent grams, counted in two steps that prune exactly.
+    def _block_grams(self) -> DataFrame:
+        """Counts of the grams of length 1 and 2 in each block or tile: what is frequent there, or for tiles everything."""
+        counts = ngram_counts(ngram_grams(self.context, self.groups, 2), self.block, extra=["n_text"])
+        return self._keep(counts if self.whole_corpus else frequent_ngrams(counts, self.params.min_count))
+
+    @cached_property
+    def _short(self) -> DataFrame:
+        """Frequent grams of length 1 and 2."""
+        if not self.whole_corpus:
+            return self._block_grams
+        summed = self._block_grams.groupBy(*self.groups, "n_text", "gram").agg(F.sum("freq").alias("freq"))
+        return self._keep(frequent_ngrams(summed, self.params.min_count))
+
+    def _in_blocks(self, grams: DataFrame) -> DataFrame:
+        """Give grams of length >= 2 the columns of their block.
 
-        Grams of length 1 and 2 are counted everywhere.  A longer gram can
-        be frequent only if its first two characters are, so grams of
-        length 3 and more are cut only at positions whose first bigram is
-        frequent.  The result equals filtering :attr:`counts`.
+        In the whole-corpus mode each gram goes to every tile that holds its first two characters.
         """
-        p = self.params
-        short = self._keep(frequent_ngrams(
-            ngram_counts(ngram_grams(self.context, self.groups, min(2, p.max_len)), self.stat_scope, extra=["n_text"]),
-            p.min_count,
-        ))
-        if p.max_len <= 2:
-            return short
-        bigrams = short.where(F.length("gram") == 2).select(*self.stat_scope, F.col("gram").alias("_bi"))
-        longer = ngram_grams(
-            self.context, self.groups, p.max_len, min_len=3, start_filter=bigrams, filter_scope=self.stat_scope,
-            co_partitioned=not self.whole_corpus,
+        if not self.whole_corpus:
+            return grams
+        tiles = self._block_grams.where(F.length("gram") == 2).select(*self.block, F.col("gram").alias("_first"))
+        return grams.withColumn("_first", F.substring("gram", 1, 2)).join(tiles, [*self.groups, "_first"]).drop("_first")
+
+    def _longer(self, context: DataFrame, rare_ends: int = 0) -> DataFrame:
+        """Frequent grams of length 3 and more.
+
+        Such a gram can be frequent only if its first two characters are, so
+        it is cut only at positions whose first bigram is frequent.
+        """
+        bigrams = self._in_blocks(self._short.where(F.length("gram") == 2)).select(*self.block, F.col("gram").alias("_bi"))
+        grams = ngram_grams(
+            context, self.groups, self.params.max_len, min_len=3, start_filter=bigrams, join_hint=self.join_hint, rare_ends=rare_ends
         )
-        long_freq = frequent_ngrams(ngram_counts(longer, self.stat_scope, extra=["n_text"]), p.min_count)
-        return short.unionByName(long_freq)
+        return frequent_ngrams(ngram_counts(grams, self.stat_scope, extra=["n_text"]), self.params.min_count)
+
+    @cached_property
+    def frequent(self) -> DataFrame:
+        """Frequent grams of all lengths; equals filtering :attr:`counts`."""
+        return self._short if self.params.max_len <= 2 else self._short.unionByName(self._longer(self.context))
 
     @cached_property
     def cohesion(self) -> DataFrame:
-        singles = None
-        if self.whole_corpus:
-            singles = single_chars(self.context, self.stat_scope)
-        return self._keep(cohesion_scores(self.frequent, self.stat_scope, singles=singles))
+        """Cohesion of every frequent gram."""
+        return self._keep(self._scored(self.frequent))
+
+    def _scored(self, frequent: DataFrame) -> DataFrame:
+        if self.whole_corpus:  # read twice
+            frequent = self._keep(frequent)
+        return cohesion_scores(frequent, self.stat_scope, one_task_per_scope=not self.whole_corpus)
 
     def _keep(self, df: DataFrame) -> DataFrame:
         """Write a small table that several later stages read, so the
@@ -141,20 +179,54 @@ class WordDiscovery:
         runs in the session never see it."""
         return stored(df, "discovery")
 
+    @cached_property
+    def _marked_context(self) -> DataFrame:
+        """The context with ``_common``: characters that no candidate begins or ends with.
+
+        The split behind a gram's first character bounds its cohesion by
+        ``N / freq(first character)``, since the rest is at least as frequent as the gram;
+        likewise for the last.  So a character that occurs more than
+        ``N / min_cohesion`` times can be at neither end.  Fewer than
+        ``min_cohesion`` characters of a text are that common.
+        """
+        # The margin keeps borderline characters, whatever the rounding.
+        too_often = F.col("freq") * float(self.params.min_cohesion) > F.col("n_text") * (1 + 1e-9)
+        common = self._short.where((F.length("gram") == 1) & too_often).groupBy(*self.stat_scope).agg(
+            F.array_join(F.collect_list("gram"), "").alias("_common")
+        )
+        if self.whole_corpus:
+            common = self._block_grams.select(*self.block).distinct().join(common, self.groups)
+        marked = self.context.join(common.hint(self.join_hint), self.block, "left")
+        return marked.withColumn("_common", F.coalesce("_common", F.lit("")))
+
     @cached_property
     def candidates(self) -> DataFrame:
-        return cohesive_candidates(self.cohesion, self.params.min_cohesion)
+        """Frequent grams whose cohesion reaches the threshold.
+
+        Grams with two common ends are not counted.  A candidate's parts
+        share an end with it, so their counts are complete.  A gram with one
+        common end may lack parts, but not those of the split that rules it out.
+        """
+        frequent = self._short
+        if self.params.max_len > 2:
+            frequent = frequent.unionByName(self._longer(self._marked_context, rare_ends=1))
+        return self._keep(cohesive_candidates(self._scored(frequent), self.params.min_cohesion))
 
     def entropies_of(self, grams: DataFrame) -> DataFrame:
         """Entropies of ``grams`` (length >= 2); single characters are not
         cut for this pass."""
-        occ = self.occurrences(with_position=False, min_len=2)
-        return neighbour_entropies(occ, grams, self.stat_scope, co_partitioned=not self.whole_corpus)
+        return self._entropies(self.occurrences(with_position=False, min_len=2), grams)
+
+    def _entropies(self, occurrences: DataFrame, grams: DataFrame) -> DataFrame:
+        return neighbour_entropies(occurrences, self._in_blocks(grams), self.stat_scope, self.block, self.join_hint)
 
     @cached_property
     def entropies(self) -> DataFrame:
         """Both entropies of every candidate."""
-        return self.entropies_of(self.candidates)
+        occurrences = ngram_occurrences(
+            self._marked_context, self.groups, self.params.max_len, with_position=False, min_len=2, rare_ends=2
+        )
+        return self._entropies(occurrences, self.candidates)
 
     @cached_property
     def freedom(self) -> DataFrame:

@@ -157,7 +157,7 @@ def slot_col(scope: Sequence[str], n: int, spark, index: str | None = None) -> F
     else:
         offset = F.pmod(F.hash(*[F.col(c) for c in scope]), F.lit(n)) if scope else F.lit(0)
         r = F.pmod(F.col("block_id") + offset, F.lit(n))
-    return F.element_at(F.array(*[F.lit(k).cast("long") for k in keys]), (r + 1).cast("int"))
+    return F.get(F.from_json(F.lit(str(keys)), "array<bigint>"), r.cast("int"))
 
 
 # Positions per chunk when cutting grams: short chunks keep each
@@ -199,43 +199,61 @@ def start_bigram() -> F.Column:
     return F.expr("substring(_chunk, _q, 2)")
 
 
-def _positions(ctx_pieces: DataFrame, keep: Sequence[str], max_len: int, min_len: int = 1) -> DataFrame:
-    return gram_lengths(gram_starts(ctx_pieces, keep, max_len), max_len, min_len)
-
-
 def _gram() -> F.Column:
     return F.expr("substring(_chunk, _q, _k)")
 
 
+def _is_common(position: str) -> F.Column:
+    return F.expr(f"instr(_common, substring(_chunk, {position}, 1)) > 0")
+
+
+def _cut(
+    ctx_pieces: DataFrame,
+    keep: Sequence[str],
+    max_len: int,
+    min_len: int,
+    start_filter: DataFrame | None,
+    join_hint: str,
+    rare_ends: int,
+) -> DataFrame:
+    """Starts and lengths of the grams that pass the filters.
+
+    ``start_filter`` (block columns and ``_bi``) keeps only the start positions
+    whose first two characters are listed for the block, before any gram is
+    cut; ``min_len`` must then be at least 2.  It is joined in place, as both
+    sides share the block partitioning: ``join_hint`` is ``shuffle_hash``, or
+    ``merge`` for a join that can spill.  ``rare_ends`` says how many of a
+    gram's two end characters must be absent from the piece's ``_common``.
+    """
+    block = [c for c in keep if c != "n_text"]
+    starts = gram_starts(ctx_pieces, [*keep, "_common"] if rare_ends else keep, max_len)
+    if rare_ends == 2:
+        starts = starts.where(~_is_common("_q"))
+    if start_filter is not None:
+        starts = starts.withColumn("_bi", start_bigram()).join(start_filter.hint(join_hint), on=[*block, "_bi"], how="left_semi")
+    x = gram_lengths(starts, max_len, min_len)
+    if rare_ends == 2:
+        return x.where(~_is_common("_q + _k - 1"))
+    return x.where(~(_is_common("_q") & _is_common("_q + _k - 1"))) if rare_ends else x
+
+
 def ngram_occurrences(
     ctx_pieces: DataFrame,
     scope: Sequence[str],
     max_len: int,
     with_position: bool = True,
     min_len: int = 1,
-    start_filter: DataFrame | None = None,
-    filter_scope: Sequence[str] = (),
-    co_partitioned: bool = True,
+    rare_ends: int = 0,
 ) -> DataFrame:
     """Every gram of length ``min_len..max_len`` with its neighbours.
 
     Columns: scope, ``_slot``, ``block_id``, [``pos``], ``gram``,
     ``left_char``, ``right_char``.  ``pos`` is 1-based within the block
-    text.  A NULL neighbour is an edge of the text.
-
-    ``start_filter`` (``filter_scope`` columns and ``_bi``) keeps only the
-    start positions whose first two characters are listed, before any gram
-    is cut; ``min_len`` must then be at least 2.  When the filter shares the
-    block partitioning (``co_partitioned``) it is joined in place as a hash
-    table; otherwise adaptive execution picks the join, broadcasting the
-    filter when its measured size is small.
+    text.  A NULL neighbour is an edge of the text.  With ``rare_ends`` of 1 or
+    2, only grams count with that many end characters outside their piece's ``_common``.
     """
     keep = [*scope, SLOT, "block_id"]
-    starts = gram_starts(ctx_pieces, keep, max_len)
-    if start_filter is not None:
-        flt = start_filter.hint("shuffle_hash") if co_partitioned else start_filter
-        starts = starts.withColumn("_bi", start_bigram()).join(flt, on=[*filter_scope, "_bi"], how="left_semi")
-    x = gram_lengths(starts, max_len, min_len)
+    x = _cut(ctx_pieces, keep, max_len, min_len, None, "", rare_ends)
     cols = [*keep]
     if with_position:
         cols.append((F.col("char_start") - F.col("block_start") + F.col("_j") * CHUNK + F.col("_q") - 1).alias("pos"))
@@ -255,28 +273,16 @@ def ngram_grams(
     max_len: int,
     min_len: int = 1,
     start_filter: DataFrame | None = None,
-    filter_scope: Sequence[str] = (),
-    co_partitioned: bool = True,
+    join_hint: str = "shuffle_hash",
+    rare_ends: int = 0,
 ) -> DataFrame:
     """Only the grams (for counting): scope, ``_slot``, ``block_id``,
-    ``n_text``, ``gram``; ``start_filter`` as in :func:`ngram_occurrences`."""
+    ``n_text``, ``gram``; filters as in :func:`_cut`."""
     keep = [*scope, SLOT, "block_id", "n_text"]
-    starts = gram_starts(ctx_pieces, keep, max_len)
-    if start_filter is not None:
-        flt = start_filter.hint("shuffle_hash") if co_partitioned else start_filter
-        starts = starts.withColumn("_bi", start_bigram()).join(flt, on=[*filter_scope, "_bi"], how="left_semi")
-    x = gram_lengths(starts, max_len, min_len)
+    x = _cut(ctx_pieces, keep, max_len, min_len, start_filter, join_hint, rare_ends)
     return x.select(*keep, _gram().alias("gram"))
 
 
-def single_chars(ctx_pieces: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """``scope, gram, freq`` of one-character grams: a light pass that
-    counts characters only.  At most one row per allowed character and
-    scope."""
-    chars = ctx_pieces.select(*scope, F.explode(F.split("body", "")).alias("gram"))
-    return chars.groupBy(*scope, "gram").agg(F.count(F.lit(1)).alias("freq"))
-
-
 def record_grams(records: DataFrame, keep: Sequence[str], min_len: int, max_len: int, text: str = "clean") -> DataFrame:
     """Grams of length ``min_len..max_len`` inside each record's own text
     (never across records): ``keep, gram``, one row per occurrence."""

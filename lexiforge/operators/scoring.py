@@ -31,45 +31,41 @@ def frequent_ngrams(counts: DataFrame, min_count: int) -> DataFrame:
     return counts.where(F.col("freq") >= F.lit(int(min_count)))
 
 
-def cohesion_scores(frequent: DataFrame, scope: Sequence[str], singles: DataFrame | None = None) -> DataFrame:
+def cohesion_scores(frequent: DataFrame, scope: Sequence[str], one_task_per_scope: bool = True) -> DataFrame:
     """``scope, n_text, gram, freq, cohesion`` for frequent grams of length >= 2.
 
     ``frequent`` holds ``scope, n_text, gram, freq`` (``n_text`` is the
-    text length N).  The table is read once: each gram emits one lookup row
-    keyed by itself and, per split point, two rows keyed by its two parts;
-    a window over (scope, key) hands every part's count to the grams that
-    need it.  No self-join, so the counts behind ``frequent`` are computed
-    once, and in the blocked mode the window runs inside the block's task.
-
-    ``singles`` (scope, gram, freq of one-character grams; at most one row
-    per allowed character and scope, so broadcast-safe) routes one-character
-    parts through a broadcast join instead of the window, so that a very
-    common character cannot gather a large share of rows in one window.
+    text length N).  Each gram asks, per split point, for the counts of its two
+    parts.
+
+    Where a scope lies in one task anyway (``one_task_per_scope``, the blocked
+    mode), the table is read once: a window over (scope, key) hands every
+    part's count to the grams that need it.  In a whole-corpus text, a common
+    part would gather the rows of all grams that hold it in one window, so the
+    counts come from a join there, whose large keys Spark can split.
+    One-character parts, the most common ones, are at most one row per allowed
+    character, and are broadcast if there is a single text.
     """
     scope = list(scope)
-    n = F.length("gram")
     parts = F.expr(
         "CASE WHEN length(gram) >= 2 THEN flatten(transform(sequence(1, length(gram) - 1), i -> array("
         "named_struct('key', substring(gram, 1, i), 'role', 1, 'i', i), "
         "named_struct('key', substring(gram, i + 1), 'role', 2, 'i', i)))) "
         "ELSE array() END"
     )
-    me = F.array(F.struct(F.col("gram").alias("key"), F.lit(0).alias("role"), F.lit(0).alias("i")))
-    rows = frequent.select(*scope, "n_text", "gram", "freq", F.inline(F.concat(me, parts)))
-    if singles is not None:
-        rows = rows.where((F.col("role") == 0) | (F.length("key") > 1))
-    by_key = Window.partitionBy(*scope, "key")
-    rows = rows.withColumn("key_freq", F.max(F.when(F.col("role") == 0, F.col("freq"))).over(by_key))
-    need = rows.where(F.col("role") > 0)
-    if singles is not None:
-        one = F.broadcast(singles.select(*scope, F.col("gram").alias("key"), F.col("freq").alias("key_freq")))
-        short = (
-            frequent.where(n >= 2)
-            .select(*scope, "n_text", "gram", "freq", F.inline(parts))
-            .where(F.length("key") == 1)
-            .join(one, on=[*scope, "key"], how="inner")
+    if one_task_per_scope:
+        me = F.array(F.struct(F.col("gram").alias("key"), F.lit(0).alias("role"), F.lit(0).alias("i")))
+        rows = frequent.select(*scope, "n_text", "gram", "freq", F.inline(F.concat(me, parts)))
+        by_key = Window.partitionBy(*scope, "key")
+        rows = rows.withColumn("key_freq", F.max(F.when(F.col("role") == 0, F.col("freq"))).over(by_key))
+        need = rows.where(F.col("role") > 0)
+    else:
+        wanted = frequent.select(*scope, "n_text", "gram", "freq", F.inline(parts))
+        counts = frequent.select(*scope, F.col("gram").alias("key"), F.col("freq").alias("key_freq"))
+        one, more = F.length("key") == 1, F.length("key") > 1
+        need = wanted.where(one).join(F.broadcast(counts.where(one)), [*scope, "key"]).unionByName(
+            wanted.where(more).join(counts.where(more), [*scope, "key"])
         )
-        need = need.select(*short.columns).unionByName(short)
     splits = need.groupBy(*scope, "n_text", "gram", "freq", "i").agg(
         F.max(F.when(F.col("role") == 1, F.col("key_freq"))).alias("_fp"),
         F.max(F.when(F.col("role") == 2, F.col("key_freq"))).alias("_fs"),
@@ -86,22 +82,21 @@ def cohesive_candidates(scores: DataFrame, min_cohesion: float) -> DataFrame:
 
 
 def neighbour_entropies(
-    occurrences: DataFrame, grams: DataFrame, scope: Sequence[str], co_partitioned: bool = True
+    occurrences: DataFrame, grams: DataFrame, scope: Sequence[str], block: Sequence[str], join_hint: str = "shuffle_hash"
 ) -> DataFrame:
     """``scope, gram, freq, left_entropy, right_entropy`` for the given grams.
 
-    ``occurrences`` has scope, ``gram``, ``left_char``, ``right_char``;
-    ``grams`` has scope, ``gram``, ``freq`` and possibly more columns, which
-    are carried through (they must be constant per gram).  Every occurrence counts and an
+    ``occurrences`` has ``block`` (the columns of its block), ``gram``,
+    ``left_char`` and ``right_char``; ``grams`` has ``block``, ``gram``, ``freq``
+    and possibly more columns, which are carried through (they must be constant
+    per gram).  Both are joined in place, within the task that holds the block;
+    what leaves it are counts of neighbours.  Every occurrence counts and an
     edge (NULL) is one neighbour symbol of its own; NULLs are grouped, never
     joined on.  The form ``(m / f) * ln(f / m)`` is never negative.
-    ``co_partitioned`` says both inputs share the block partitioning, so the
-    grams are joined in place as a hash table.
     """
     scope = list(scope)
-    carry = [c for c in grams.columns if c not in (*scope, "gram")]
-    side = grams.hint("shuffle_hash") if co_partitioned else grams
-    hit = occurrences.select(*scope, "gram", "left_char", "right_char").join(side, on=[*scope, "gram"], how="inner")
+    carry = [c for c in grams.columns if c not in (*scope, *block, "gram")]
+    hit = occurrences.select(*block, "gram", "left_char", "right_char").join(grams.hint(join_hint), on=[*block, "gram"], how="inner")
     sides = hit.select(
         *scope, "gram", *carry, F.expr("stack(2, 'L', left_char, 'R', right_char) AS (_side, _nb)")
     )
