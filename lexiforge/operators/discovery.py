@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lexiforge.operators.blocking import assign_blocks, dense_block_index
 from lexiforge.operators.lexicon import merge_lexicons, select_words
-from lexiforge.operators.ngrams import SLOT, context_pieces, default_partitions, ngram_grams, ngram_occurrences
+from lexiforge.operators.ngrams import SLOT, context_pieces, deal_blocks, default_partitions, ngram_grams, ngram_occurrences
 from lexiforge.operators.scoring import (
     cohesion_scores,
     cohesive_candidates,
@@ -106,6 +106,20 @@ class WordDiscovery:
         """Hash tables while a task's blocks fit in memory, else a join that spills."""
         return "shuffle_hash" if self.n_blocks <= self.n_partitions * BLOCKS_PER_TASK else "merge"
 
+    @property
+    def placement(self) -> DataFrame:
+        """``partition_id, block_ids, n_blocks, n_chars`` for every partition that :attr:`context` deals blocks to."""
+        dealt = deal_blocks(self.placed.drop("clean"), self.groups, self.n_partitions).withColumn("partition_id", F.spark_partition_id())
+        blocks = dealt.groupBy("partition_id", *self.groups, "block_id").agg(F.sum(F.col("n_chars") * F.col("block_copies")).alias("n"))
+        held = blocks.groupBy("partition_id").agg(
+            F.sort_array(F.collect_list("block_id")).alias("block_ids"), F.count(F.lit(1)).alias("n_blocks"), F.sum("n").alias("n_chars")
+        )
+        every = self.placed.sparkSession.range(self.n_partitions).select(F.col("id").cast("int").alias("partition_id"))
+        return every.join(held, "partition_id", "left").select(
+            "partition_id", F.coalesce("block_ids", F.array().cast("array<bigint>")).alias("block_ids"),
+            *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_blocks", "n_chars")],
+        )
+
     @cached_property
     def context(self) -> DataFrame:
         return context_pieces(
@@ -115,6 +129,17 @@ class WordDiscovery:
     def occurrences(self, with_position: bool = True, min_len: int = 1) -> DataFrame:
         return ngram_occurrences(self.context, self.groups, self.params.max_len, with_position=with_position, min_len=min_len)
 
+    def find(self, words: DataFrame) -> DataFrame:
+        """Every occurrence of the given words in the block texts: the block's columns, ``pos`` and the columns of ``words``.
+
+        ``words`` has a unique ``word`` column.  Each word goes to the blocks
+        that hold its first two characters, and is looked up there.
+        """
+        starts = ngram_grams(self.context, self.groups, 2, min_len=2).select(*self.block, F.col("gram").alias("_first")).distinct()
+        wanted = words.withColumn("_first", F.substring("word", 1, 2)).join(starts, "_first").drop("_first").withColumnRenamed("word", "gram")
+        places = self.occurrences(min_len=2).select(*self.block, "pos", "gram")
+        return places.join(wanted.hint(self.join_hint), [*self.block, "gram"]).withColumnRenamed("gram", "word")
+
     # -- counts and scores ------------------------------------------------
     @cached_property
     def counts(self) -> DataFrame:

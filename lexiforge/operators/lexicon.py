@@ -60,3 +60,12 @@ def top_words_per(lexicon: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
         .where(F.col("rank") <= int(k))
         .select(*keys, "rank", "word", "freq")
     )
+
+
+def inner_words(lexicon: DataFrame) -> DataFrame:
+    """``word, inner, offset``: every place (from 0) at which a lexicon word lies inside a longer one."""
+    n = F.length("word")
+    cuts = lexicon.where(n >= 3).select("word", F.explode(F.sequence(F.lit(0), n - 2)).alias("offset"))
+    cuts = cuts.select("word", "offset", F.explode(F.sequence(F.lit(2), n - F.col("offset"))).alias("_k")).where(F.col("_k") < n)
+    cuts = cuts.select("word", F.substring("word", F.col("offset") + 1, F.col("_k")).alias("inner"), "offset")
+    return cuts.join(lexicon.select(F.col("word").alias("inner")), "inner").select("word", "inner", "offset")

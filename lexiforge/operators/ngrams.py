@@ -54,20 +54,12 @@ def context_pieces(
     body = F.when(F.col("block_copies") == 1, F.col("clean")).otherwise(
         F.expr("repeat(clean, CAST(block_copies AS INT))")
     )
-    p = (
-        pieces.where(F.col("n_chars") > 0)
-        .withColumn(
-            SLOT,
-            slot_col(scope, n_parts, pieces.sparkSession, "block_index" if "block_index" in pieces.columns else None),
-        )
-        .select(
-            *part,
-            "char_start",
-            body.alias("body"),
-            (F.col("n_chars") * F.col("block_copies")).alias("n_body"),
-            F.col("total_chars").alias("n_text"),
-        )
-        .repartition(n_parts, SLOT)
+    p = deal_blocks(pieces.where(F.col("n_chars") > 0), scope, n_parts).select(
+        *part,
+        "char_start",
+        body.alias("body"),
+        (F.col("n_chars") * F.col("block_copies")).alias("n_body"),
+        F.col("total_chars").alias("n_text"),
     )
     ordered = Window.partitionBy(*part).orderBy("char_start")
     whole = Window.partitionBy(*part)
@@ -121,6 +113,12 @@ def context_pieces(
     )
 
 
+def deal_blocks(pieces: DataFrame, scope: Sequence[str], n_partitions: int) -> DataFrame:
+    """Add the partition key ``_slot`` and send each block's pieces to its partition."""
+    index = "block_index" if "block_index" in pieces.columns else None
+    return pieces.withColumn(SLOT, slot_col(scope, n_partitions, pieces.sparkSession, index)).repartition(n_partitions, SLOT)
+
+
 def default_partitions(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
