@@ -19,6 +19,9 @@ from lexiforge.sources.corpora import table
 #: Documents with a lower quality score go.
 LEAST_QUALITY = 0.3
 
+#: Rows that travel to Python tasks together, in bytes. Their copies on both sides add up in an executor's memory.
+BATCH_BYTES = 4 << 20
+
 #: Bytes that must repeat for a passage to be cut.
 REPEATED_BYTES = 50
 
@@ -57,12 +60,22 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     return source_mix.mix(docs.withColumn("size", words_in("text")), F.col("size"))
 
 
+def _in_small_batches(stage):
+    """The stage, with Arrow batches of bounded size."""
+
+    def run_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+        return stage(spark, docs, tables_dir)
+
+    return run_stage
+
+
 STAGES = [
-    ("quality classifier", drop_low_quality),
-    ("n-gram Jaccard join", drop_near_copies),
-    ("suffix-array dedup", cut_repeated_passages),
-    ("benchmark decontamination", drop_leaks),
-    ("mixing sources to target weights", mix_sources),
+    ("quality classifier", _in_small_batches(drop_low_quality)),
+    ("n-gram Jaccard join", _in_small_batches(drop_near_copies)),
+    ("suffix-array dedup", _in_small_batches(cut_repeated_passages)),
+    ("benchmark decontamination", _in_small_batches(drop_leaks)),
+    ("mixing sources to target weights", _in_small_batches(mix_sources)),
 ]
 
 

@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 from lexiforge.llm.arrays import SPACE, SPARE, flat_text, slices, word_bounds, word_hashes
 
 #: Text a task handles at a time.
-PIECE_BYTES, PIECE_ROWS = 1 << 20, 1 << 14
+PIECE_BYTES, PIECE_ROWS = 1 << 18, 1 << 12
 
-#: Labelled documents to learn from, and lines of each, at most. Both bound the driver's memory; scoring reads everything.
-SAMPLE_ROWS, SAMPLE_LINES = 4000, 400
+#: Labelled documents to learn from, and their text together, at most. Both bound the driver's memory; scoring reads everything.
+SAMPLE_ROWS, SAMPLE_BYTES = 4000, 24 << 20
 
 _ASCII = np.arange(256)
 _CLASSES = np.stack(
@@ -127,8 +127,8 @@ def fit(texts: pa.Array, labels: np.ndarray, rounds: int = 150, decay: float = 1
     weights = np.zeros(features.shape[1] + 1)
     mean, spread = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, rounds + 1):
-        good, same = _marginals(features @ weights[:-1], weights[-1], first)
-        slope = np.append(features.T @ ((line_label - good) * share), ((1 - same) * share)[inner].sum()) / len(texts) - decay * weights
+        good, same = _marginals((features @ weights[:-1].astype(np.float32)).astype(float), weights[-1], first)
+        slope = np.append(features.T @ ((line_label - good) * share).astype(np.float32), ((1 - same) * share)[inner].sum()) / len(texts) - decay * weights
         mean, spread = 0.9 * mean + 0.1 * slope, 0.99 * spread + 0.01 * slope**2
         weights += 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
         weights[-1] = min(weights[-1], 2.0)  # all lines of a text share their label here; leave them a will of their own
@@ -151,13 +151,18 @@ def learn(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
     """Fit a model on labelled documents, and the share of good ones among them.
 
     Of the labelled documents, those SAMPLE_ROWS with the smallest hash of
-    their id are used, so that reruns agree. Rows without a label or text don't count.
+    their id are used, in whole, so that reruns agree. One that would take the
+    sample beyond SAMPLE_BYTES is passed over. Rows without a label or text don't count.
     """
     labels = labels.select(labels[id_column].alias("id"), labels[label_column].cast("int").alias("label")).where("label is not null")
     chosen = labels.distinct().orderBy(F.xxhash64("id"), "id", "label").limit(SAMPLE_ROWS)
-    text = F.array_join(F.slice(F.split(docs[text_column].cast("string"), "\n"), 1, SAMPLE_LINES), "\n")
-    rows = docs.select(docs[id_column].alias("id"), text.alias("text")).join(F.broadcast(chosen), "id").where("text is not null")
-    table = rows.select("id", "label", "text").orderBy("id", "label", "text").toArrow()
+    rows = docs.select(docs[id_column].alias("id"), docs[text_column].cast("string").alias("text")).join(F.broadcast(chosen), "id").where("text is not null")
+    sizes = rows.select("id", F.octet_length("text").alias("n")).groupBy("id").agg(F.sum("n").alias("n")).orderBy(F.xxhash64("id"), "id").collect()
+    used, total = [], 0
+    for row in sizes:
+        if total + row.n <= SAMPLE_BYTES:
+            used, total = [*used, row.id], total + row.n
+    table = rows.where(F.col("id").isin(used)).select("id", "label", "text").orderBy("id", "label", "text").toArrow()
     if not len(table):
         return Model(np.zeros(1), 0.0), 0.5
     known = table["label"].to_numpy()
