@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -28,7 +29,16 @@ SAMPLE_PAGES = 400
 
 PIECE_BYTES = 4 << 20
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea|svg)\b.*?(?:</\1\s*>|$)|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
+#: Comments, elements without prose, tags and declarations. A quoted value may hold >, but a quote that closes
+#: nowhere sensible is a plain character. No part gives back what it took and what is left open ends with the
+#: page, so that a page is read once, however broken it is.
+_TOKEN = re.compile(
+    r"""<!--.*?(?:-->|\Z)
+    |<(script|style|noscript|template|textarea|svg)(?=[\s/>]).*?(?:</\1\s*>|\Z)
+    |<(/?)([a-z][\w:-]*+)((?:=\s*+(?:"[^"]*+"|'[^']*+')(?=[\s/>]|\Z)|[^>])*+)(?:>|\Z)
+    |<(?:[!?]|/(?![a-z]))[^>]*+(?:>|\Z)""",
+    re.S | re.I | re.X,
+)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr input".split())
 _EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -58,6 +68,7 @@ def parse(page: str) -> list[Block]:
     """The block elements of a page, parents before children."""
     blocks, stack, link, at, place = [Block("html", "", -1, 0)], [0], False, 0, 0
     words: list[str] = []
+    opened: Counter[str] = Counter()  # open elements by tag, so that a stray end tag needs no search
 
     def flush() -> None:
         nonlocal place
@@ -84,20 +95,23 @@ def parse(page: str) -> list[Block]:
         elif tag in _INLINE:
             link = not token[2] if tag == "a" else link
         elif token[2]:
-            depth = next((k for k in range(len(stack) - 1, 0, -1) if blocks[stack[k]].tag == tag), 0)
-            if depth:
+            if opened[tag]:
                 flush()
-                del stack[depth:]
+                while (last := blocks[stack.pop()].tag) != tag:
+                    opened[last] -= 1
+                opened[tag] -= 1
         else:
             flush()
             last = blocks[stack[-1]].tag
             if len(stack) > 1 and (last == "p" and tag in _ENDS_PARAGRAPH or last == tag and tag in ("li", "dt", "dd", "tr", "td", "option") or last == "head" and tag == "body"):
+                opened[last] -= 1
                 stack.pop()
             names = " ".join(a or b or c for a, b, c in _NAMES.findall(token[4])) if token[4] else ""
             blocks[stack[-1]].children.append(len(blocks))
             blocks.append(Block(tag, names, stack[-1], len(stack)))
             if tag not in _EMPTY:
                 stack.append(len(blocks) - 1)
+                opened[tag] += 1
             else:
                 blocks[-1].tags = 1
     words.append(page[at:])
@@ -163,7 +177,10 @@ class Trees:
 def learn(pages: DataFrame, id_column: str = "page_id", html_column: str = "html") -> Trees:
     """Fit trees on the blocks of SAMPLE_PAGES pages that mark their article."""
     marked = pages.where(pages[html_column].rlike(r"(?i)<(article|main)\b"))
-    sample = marked.select(marked[html_column].alias("html")).orderBy(F.xxhash64(marked[id_column]), marked[html_column]).limit(SAMPLE_PAGES)
+    marked = marked.select(F.struct(F.xxhash64(marked[id_column]), F.xxhash64(marked[html_column])).alias("key"), marked[html_column].alias("html"))
+    # Choose by hashes of a few bytes, so that only chosen pages are moved. Copies of a page count once.
+    chosen = marked.select("key").distinct().orderBy("key").limit(SAMPLE_PAGES)
+    sample = marked.join(F.broadcast(chosen), "key", "left_semi").dropDuplicates(["key"]).select("html")
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -1,5 +1,9 @@
 """Addresses, main texts and preference pairs on small invented rows."""
 
+import time
+
+import pytest
+
 from lexiforge.llm import html_extraction as pages
 from lexiforge.llm.preferences import format_preferences
 from lexiforge.llm.url_filter import Rule, judge
@@ -33,6 +37,24 @@ def test_main_text(spark):
     assert [got[k] for k in (30, 31, 32)] == ["", "", ""]
 
 
+@pytest.mark.parametrize("page, texts", [
+    ("<p title=it's>Hello there</p>", ["Hello there"]),
+    ("""<p title="x>Hello <a href="y">there</a></p>""", ["Hello there"]),
+    ("""<p title="x > y" class='a'>Hello</p>""", ["Hello"]),
+    ("<p>5 < 6 &lt; 7</p></p><style-box>b</style-box><!-- open", ["5 < 6 < 7", "b"]),
+    ("<div><p>a</div>b</p>c<script>x", ["a", "bc"]),
+])
+def test_broken_markup_leaves_no_trace(page, texts):
+    assert [t for _, t in sorted(t for b in pages.parse(page) for t in b.texts)] == texts
+
+
+@pytest.mark.parametrize("part", ["<p ", """<p title="x""", "<p title='", "<a b=\"c' ", "<!", "<div>", "<div></p>"])
+def test_broken_pages_take_linear_time(part):
+    start = time.monotonic()
+    pages.parse(part * (1_000_000 // len(part)))
+    assert time.monotonic() - start < 30
+
+
 def test_preferences(spark):
     # Invented turns.
     kind = "conv_id long, turn int, role string, text string"
