@@ -38,9 +38,7 @@ def _confusion(lexicon: DataFrame, labels: DataFrame, keys: list[str]) -> DataFr
 
 def evaluate_lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Precision and recall of the blocked ad lexicon over labelled words."""
-    labels = latest_labels(table(spark, tables_dir, "known_words")).withColumn("_all", F.lit(0))
-    lex = discover_words(spark, tables_dir).select("word").withColumn("_all", F.lit(0))
-    c = _confusion(lex, labels, ["_all"])
+    c = _confusion(discover_words(spark, tables_dir), latest_labels(table(spark, tables_dir, "known_words")), [])
     tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
     return c.select(
         *[F.col(x).cast("long").alias(x) for x in ("n_lexicon", "n_labeled", "tp", "fp", "fn")],
@@ -63,7 +61,9 @@ def tune_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
     wd = ad_discovery(spark, tables_dir, WordParams(min_cohesion=min(TUNE_COHESION)))
     lex = _grid_lexicons(wd, pairs).select("min_cohesion", "min_freedom", "word")
     c = _confusion(lex, labels, ["min_cohesion", "min_freedom"])
-    scored = c.select("min_cohesion", "min_freedom", *[F.col(x).cast("long").alias(x) for x in ("tp", "fp", "fn")])
+    # A pair without any word or label has a row of zeros.
+    c = spark.range(1).select(F.inline(grid)).join(c, ["min_cohesion", "min_freedom"], "left")
+    scored = c.select("min_cohesion", "min_freedom", *[F.coalesce(x, F.lit(0)).cast("long").alias(x) for x in ("tp", "fp", "fn")])
     den = 2 * F.col("tp") + F.col("fp") + F.col("fn")
     scored = scored.withColumn("f1", F.when(den > 0, 2 * F.col("tp") / den).otherwise(F.lit(0.0)).cast("double"))
     # The grid is a fixed 36 rows, so one window over it is bounded.

@@ -5,15 +5,19 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lexiforge.operators import segmentation
 from lexiforge.operators.discovery import WordDiscovery
 from lexiforge.operators.segmentation import segment
+from lexiforge.operators.text_labels import suggest_labels
 from lexiforge.params import WordParams
-from lexiforge.plans import ad_words, grouped, lexicon_uses
+from lexiforge.plans import ad_words, evaluation, grouped, lexicon_uses
 from lexiforge.session import tune
 from tests.helpers import corpus
 
@@ -100,6 +104,71 @@ def test_key_terms(spark, tables, pieces, current):
     assert {(r.category_id, r.word): (r.n_shops, r.n_elsewhere, r.score) for r in lexicon_uses.category_key_terms(spark, tables).collect()} == want
 
 
+def test_spellings(spark, tables, words):
+    want = Counter()
+    for r in spark.read.parquet(f"{tables}/ad_posts.parquet").select("body").collect():
+        kept = [(i, c) for i, c in enumerate(r.body or "") if re.match("[0-9A-Za-z\u4e00-\u9fa5]", c)]
+        clean = "".join(c for _, c in kept)
+        for a in range(len(clean)):
+            for b in range(a + 2, min(a + 8, len(clean)) + 1):
+                if clean[a:b] in words:
+                    want[clean[a:b], r.body[kept[a][0] : kept[b - 1][0] + 1]] += 1
+    by_word = defaultdict(list)
+    for (word, spelling), n in want.items():
+        by_word[word].append((-n, spelling))
+    ranked = {(w, s, -n, k + 1) for w, found in by_word.items() for k, (n, s) in enumerate(sorted(found))}
+    got = lexicon_uses.original_spellings(spark, tables).collect()
+    assert len(got) == len(ranked) and set(map(tuple, got)) == ranked
+    assert any(r.spelling != r.word for r in got)
+
+
+def test_spelling_of_copies(spark):
+    records = spark.createDataFrame([(1, "8.25-16，82516", 1), (2, "x 8.25-16\n🔥", 3), (3, None, 1), (4, "825", 1)], "id long, text string, copies int")
+    got = segmentation.spellings(records, spark.createDataFrame([("82516",), ("25",)], "word string"), ["id"]).collect()
+    assert set(map(tuple, got)) == {("82516", "8.25-16", 4), ("82516", "82516", 1), ("25", "25", 6)}
+
+
+def test_price_quartiles(spark, tables, pieces, current):
+    prices = defaultdict(list)
+    for post, ad in current.items():
+        if ad.price_wan is not None and 0 < ad.price_wan < math.inf:
+            for w in set(pieces[post]):
+                prices[w].append(ad.price_wan)
+    want = {w: (len(p), *(pytest.approx(float(x)) for x in np.quantile(p, [0.25, 0.5, 0.75]))) for w, p in prices.items()}
+    assert {r.word: (r.n_ads, r.low, r.median, r.high) for r in lexicon_uses.word_price_guide(spark, tables).collect()} == want
+
+
+def test_lost_categories_come_back(spark, data_dir, tmp_path):
+    source = os.path.join(data_dir, "sf0.01")
+    posts, tree = (spark.read.parquet(f"{source}/{name}.parquet") for name in ("ad_posts", "ad_categories"))
+    tree.write.parquet(f"{tmp_path}/ad_categories.parquet")
+    hidden = F.when(F.col("post_id") % 10 != 0, F.col("category_id"))
+    posts.withColumn("category_id", hidden).write.parquet(f"{tmp_path}/ad_posts.parquet")
+    parents = {r.category_id: r.parent_id or r.category_id for r in tree.collect()}
+    ads = {r.post_id: r for r in grouped.ad_latest_versions(spark, source).collect()}
+    got = {r.post_id: r.category_id for r in lexicon_uses.fill_missing_categories(spark, str(tmp_path)).collect()}
+    assert set(got) == {p for p, ad in ads.items() if p % 10 == 0 or ad.category_id not in parents}
+    blank = {p for p in got if not re.search("[0-9A-Za-z\u4e00-\u9fa5]", (ads[p].title or "") + (ads[p].body or ""))}
+    assert {p for p, c in got.items() if c is None} == blank
+    lost = [p for p in got if p not in blank and ads[p].category_id in parents]
+    assert sum(got[p] == parents[ads[p].category_id] for p in lost) >= 0.9 * len(lost) > 0
+
+
+def test_labels_without_examples(spark):
+    rows = spark.createDataFrame([(1, "ab", 7), (2, "", 7), (3, "b", None)], "id long, clean string, label long")
+    known = lambda condition: {r.id: r.label for r in suggest_labels(rows.where(condition), rows, "clean", "label").collect()}
+    assert known("label is null") == {1: None, 2: None, 3: None}
+    assert known("true") == {1: 7, 2: None, 3: 7}
+
+
+def test_evaluation_without_words(spark, tmp_path):
+    ads(spark, tmp_path, [None, ""])
+    spark.createDataFrame([], "word string, is_word int, annotator string, labeled_at timestamp").write.parquet(f"{tmp_path}/known_words.parquet")
+    assert [tuple(r) for r in evaluation.evaluate_lexicon(spark, str(tmp_path)).collect()] == [(0, 0, 0, 0, 0, None, None)]
+    rows = evaluation.tune_thresholds(spark, str(tmp_path)).collect()
+    assert len(rows) == 36 and sum(r.chosen for r in rows) == 1 and {(r.tp, r.fp, r.fn, r.f1) for r in rows} == {(0, 0, 0, 0.0)}
+
+
 def ads(spark, folder, bodies):
     day = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
     spark.createDataFrame([(i, day, b) for i, b in enumerate(bodies)], "post_id long, fetched_at timestamp, body string").write.parquet(f"{folder}/ad_posts.parquet")
