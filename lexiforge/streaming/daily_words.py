@@ -7,12 +7,13 @@ day D arrives no later than D + 1 day + ``late_hours``, so once the stream
 has seen fetches past that point (less ``disorder_hours`` for fetches that
 arrive slightly out of order) the day is complete and its lexicon is
 computed from the staged rows and emitted exactly once.  When a bounded
-input is exhausted, every remaining day is complete.
+run has read its input, its result also has the days that are still open, as
+they stand; they stay open for later runs.
 
 Every write is keyed by the micro-batch id and overwrites on retry, and the
-progress (latest fetch seen, days emitted) is committed atomically after
-the writes, so a restart from the checkpoint neither loses nor double
-counts rows.
+progress (last batch, latest fetch seen, days emitted) is committed atomically
+after the writes.  A batch that comes again after that is skipped, so a restart
+from the checkpoint neither loses nor double counts rows.
 """
 
 from __future__ import annotations
@@ -40,6 +41,8 @@ def day_lexicons(rows: DataFrame, params: WordParams) -> DataFrame:
 
 
 class DailyWords:
+    START = {"batch": -1, "max_fetched": None, "emitted": [], "days": []}
+
     def __init__(self, spark: SparkSession, out_root: str, params: WordParams, late_hours: float, disorder_hours: float):
         self.spark = spark
         self.root = out_root.rstrip("/")
@@ -48,10 +51,8 @@ class DailyWords:
         self.disorder_hours = disorder_hours
         self.state = JsonState(spark, f"{self.root}/_progress.json")
 
-    def _complete_days(self, max_fetched: str | None, staged_days: list[str], emitted: set[str], final: bool) -> list[str]:
+    def _complete_days(self, max_fetched: str | None, staged_days: list[str], emitted: set[str]) -> list[str]:
         pending = sorted(d for d in staged_days if d not in emitted)
-        if final:
-            return pending
         if max_fetched is None:
             return []
         horizon = dt.datetime.fromisoformat(max_fetched) - dt.timedelta(hours=self.disorder_hours)
@@ -72,7 +73,9 @@ class DailyWords:
         words.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(f"{self.root}/words")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        st = self.state.load({"max_fetched": None, "emitted": [], "days": []})
+        st = self.state.load(self.START)
+        if batch_id <= st["batch"]:
+            return
         # A day that was emitted is closed: its stragglers are set aside too.
         late = late_condition(self.late_hours) | F.to_date("posted_at").cast("string").isin(list(st["emitted"]))
         batch.where(late).write.mode("overwrite").parquet(f"{self.root}/quarantine/batch={batch_id}")
@@ -87,20 +90,20 @@ class DailyWords:
             cand = top.replace(tzinfo=None).isoformat()
             max_fetched = cand if max_fetched is None or cand > max_fetched else max_fetched
         emitted = set(st["emitted"])
-        ready = self._complete_days(max_fetched, days, emitted, final=False)
-        self._emit(ready)
-        self.state.save({"max_fetched": max_fetched, "emitted": sorted(emitted | set(ready)), "days": days})
-
-    def flush(self) -> None:
-        st = self.state.load({"max_fetched": None, "emitted": [], "days": []})
-        emitted = set(st["emitted"])
-        ready = self._complete_days(st["max_fetched"], st["days"], emitted, final=True)
+        ready = self._complete_days(max_fetched, days, emitted)
         self._emit(ready)
-        st["emitted"] = sorted(emitted | set(ready))
-        self.state.save(st)
+        self.state.save({"batch": batch_id, "max_fetched": max_fetched, "emitted": sorted(emitted | set(ready)), "days": days})
 
-    def result(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/words").select("day", "word", "freq")
+    def result(self, with_open_days: bool = False) -> DataFrame:
+        """``day, word, freq`` of the emitted days, or of all days so far."""
+        st = self.state.load(self.START)
+        words = self.spark.createDataFrame([], "day date, word string, freq long")
+        if st["emitted"]:
+            words = self.spark.read.schema("word string, freq long, day date").parquet(f"{self.root}/words").select("day", "word", "freq")
+        if with_open_days and set(st["days"]) - set(st["emitted"]):
+            staged = self.spark.read.parquet(f"{self.root}/staging")
+            words = words.unionByName(day_lexicons(staged.where(~F.col("day").cast("string").isin(st["emitted"])), self.params))
+        return words
 
 
 def run_stream_daily_words(
@@ -118,8 +121,8 @@ def run_stream_daily_words(
     """Run the stream over the Parquet fetch files in the folder
     ``source_path`` (only names matching ``glob`` when given).
 
-    With ``bounded`` the query processes what is available, then the
-    remaining days are emitted; the result is the emitted lexicons.
+    With ``bounded`` the query processes what is available, and the result has
+    the lexicons of all days so far; otherwise of the emitted ones.
     """
     tune(spark)
     schema = spark.read.parquet(source_path if glob is None else f"{source_path.rstrip('/')}/{glob}").schema
@@ -132,6 +135,4 @@ def run_stream_daily_words(
     writer = writer.trigger(availableNow=True) if bounded else writer.trigger(processingTime="1 minute")
     q = writer.start()
     q.awaitTermination()
-    if bounded:
-        job.flush()
-    return job.result()
+    return job.result(with_open_days=bounded)
