@@ -10,9 +10,9 @@ whole blocks can be. A seeded selection then picks each shard's blocks.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 #: Words in a block.
@@ -76,15 +76,19 @@ def mix(docs: DataFrame, size: Column, weights: tuple[float, ...] = (3, 1, 2), s
     docs = docs.withColumn("size", F.coalesce(size, F.lit(0)).cast("long")).drop("source_size", "target", "taken")
     rows = docs.select(F.struct("*").alias("row"), F.col("size"), docs[source_column].cast("string").alias("source"), F.xxhash64(docs[id_column], F.lit(seed)).alias("place"))
     totals = rows.groupBy("source").agg(F.sum("size").alias("words")).toPandas()
-    total = int(totals["words"].sum())
-    spread = max(SHARD_WORDS, -(-total // SHARDS))
-    # Shards follow from the source's own words, so that each has many blocks however large the corpus is.
-    shards = [(s if isinstance(s, str) else None, max(1, -(-int(n) // spread))) for s, n in zip(totals["source"], totals["words"])]
-    shards = F.broadcast(rows.sparkSession.createDataFrame(shards, "in_source string, shards long"))
+    sources = F.broadcast(rows.sparkSession.createDataFrame(_sources(totals, weights, share, repeats), _SOURCES))
     # A document's shard follows from the hash of its id, so that the hot source is spread like all others.
-    rows = rows.join(shards, F.col("source").eqNullSafe(F.col("in_source"))).withColumn("shard", F.pmod("place", "shards"))
-    sizes = rows.groupBy("source", "shard").agg(F.sum("size").alias("words")).toPandas()
-    quotas = rows.sparkSession.createDataFrame(_quotas(sizes, weights, share * total, repeats), _QUOTAS)
+    rows = rows.join(sources, F.col("source").eqNullSafe(F.col("in_source"))).withColumn("shard", F.pmod("place", "shards"))
+
+    def share_out(own: pd.DataFrame) -> pd.DataFrame:
+        own = own.sort_values("of_shard")
+        words = own["words"].to_numpy(float)
+        blocks = np.ceil(words / BLOCK).astype(np.int64)
+        given, blocks = apportion(words, int(own["quota"].iloc[0]), blocks * repeats), np.maximum(blocks, 1)
+        return own[["of_source", "of_shard"]].assign(blocks=blocks, whole=given // blocks, extra=given % blocks)
+
+    shards = rows.groupBy(F.col("source").alias("of_source"), F.col("shard").alias("of_shard"), "quota").agg(F.sum("size").alias("words"))
+    quotas = shards.groupBy("of_source").applyInPandas(share_out, "of_source string, of_shard long, blocks long, whole long, extra long")
 
     rows = rows.join(quotas, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("shard") == F.col("of_shard")))
     order = Window.partitionBy("of_source", "of_shard").orderBy("place", "size").rowsBetween(Window.unboundedPreceding, 0)
@@ -93,31 +97,20 @@ def mix(docs: DataFrame, size: Column, weights: tuple[float, ...] = (3, 1, 2), s
     return rows.select("row.*", "source_size", "target", taken.cast("long").alias("taken"))
 
 
-_QUOTAS = T.StructType(
-    [T.StructField("of_source", T.StringType()), T.StructField("of_shard", T.LongType())]
-    + [T.StructField(c, T.LongType()) for c in ("source_size", "blocks", "whole", "extra")]
-    + [T.StructField("target", T.DoubleType())]
-)
-
-
-def _quotas(sizes, weights: tuple[float, ...], total: float, repeats: int) -> list[tuple]:
-    """For each shard: its number of blocks, how often it is taken whole, and how many blocks are taken once more."""
-    by_source = sizes.groupby("source", dropna=False)["words"].sum()
-    names = sorted(by_source.index, key=lambda s: (not isinstance(s, str), s if isinstance(s, str) else ""))
-    whole = np.array([by_source[by_source.index.isna()].sum() if not isinstance(s, str) else by_source[s] for s in names], float)
-    wanted = targets(whole, np.resize(np.array(weights, float), len(names)), total, repeats)
-    blocks = np.ceil(whole / BLOCK)
-    seats = apportion(wanted, int(round(wanted.sum() / BLOCK)), blocks * repeats)
-    out = []
-    for name, size, target, quota in zip(names, whole, wanted, seats):
-        own = sizes[sizes["source"].isna() if not isinstance(name, str) else sizes["source"] == name].sort_values("shard")
-        words = own["words"].to_numpy(float)
-        count = np.ceil(words / BLOCK).astype(np.int64)
-        given = apportion(words, int(quota), count * repeats)
-        for shard, n, q in zip(own["shard"], count, given):
-            n = max(1, int(n))
-            out.append((name if isinstance(name, str) else None, int(shard), int(size), n, int(q) // n, int(q) % n, float(target)))
-    return out
+_SOURCES = "in_source string, shards long, source_size long, target double, quota long"
+
+
+def _sources(totals: pd.DataFrame, weights: tuple[float, ...], share: float, repeats: int) -> list[tuple]:
+    """For each source: its number of shards, its words, its target and its blocks in the mix."""
+    found = [(s if isinstance(s, str) else None, int(n)) for s, n in zip(totals["source"], totals["words"])]
+    found.sort(key=lambda f: (f[0] is None, f[0] or ""))
+    sizes = np.array([n for _, n in found], float)
+    total = sum(n for _, n in found)
+    wanted = targets(sizes, np.resize(np.array(weights, float), len(found)), share * total, repeats)
+    quotas = apportion(wanted, int(round(wanted.sum() / BLOCK)), np.ceil(sizes / BLOCK) * repeats)
+    # Shards follow from the source's own words, so that each has many blocks however large the corpus is.
+    spread = max(SHARD_WORDS, -(-total // SHARDS))
+    return [(name, max(1, -(-n // spread)), n, float(target), int(quota)) for (name, n), target, quota in zip(found, wanted, quotas)]
 
 
 def _selected(words: Column, seed: int) -> Column:

@@ -123,6 +123,13 @@ def test_small_source_in_a_large_corpus_is_near_its_target(spark):
     assert abs(got.taken - got.target) < 0.01 * got.target, got
 
 
+def test_mix_of_many_small_sources_and_of_nothing(spark):
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.concat(F.lit("s"), F.col("id") % 1500).alias("source"), F.lit(640).alias("size"))
+    got = mix(docs, F.col("size")).toPandas().groupby("source").agg(taken=("taken", "sum"), target=("target", "max"))
+    assert len(got) == 1500 and (abs(got.taken - got.target) <= 64).all()
+    assert mix(docs.limit(0), F.col("size")).count() == 0
+
+
 def test_line_marginals_equal_all_labellings():
     scores, stay, first = np.array([0.5, -1.0, 2.0, 0.3]), 0.7, np.array([0, 3, 4])
     good, _ = line_crf._marginals(scores, stay, first)
