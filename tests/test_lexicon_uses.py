@@ -7,6 +7,8 @@ import math
 import os
 import re
 from collections import Counter, defaultdict
+from fractions import Fraction
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 
 from lexiforge.operators import segmentation
 from lexiforge.operators.discovery import WordDiscovery
+from lexiforge.operators.related import related_terms
 from lexiforge.operators.segmentation import segment
 from lexiforge.operators.text_labels import suggest_labels
 from lexiforge.params import WordParams
@@ -86,6 +89,34 @@ def test_keywords(spark, tables, pieces):
     assert {(r.post_id, r.rank): (r.word, round(r.score, 5)) for r in got} == {(p, k): (w, round(s, 5)) for p, k, w, s in want}
 
 
+def most_related(sets, min_count, k):
+    spread = Counter(t for s in sets for t in s)
+    both, found = Counter(p for s in sets for p in permutations(s, 2)), defaultdict(list)
+    for (term, other), n in both.items():
+        score = Fraction(n * len(sets), spread[term] * spread[other])
+        if n >= min_count and score > 1:
+            found[term].append((-score, -n, other))
+    return {(t, rank + 1): (o, -n, pytest.approx(float(-s))) for t, rows in found.items() for rank, (s, n, o) in enumerate(sorted(rows)[:k])}
+
+
+@pytest.mark.parametrize("k", [3, 10])
+def test_related_words(spark, tables, pieces, k):
+    want = most_related([set(found) for found in pieces.values()], 12, k)
+    got = lexicon_uses.related_words(spark, tables, k=k).collect()
+    assert len(got) == len(want) > 0 and {(r.word, r.rank): (r.related, r.n_ads, r.score) for r in got} == want
+
+
+def test_related_terms_of_odd_sets(spark):
+    rows = [["all", "a", "b", "b"], ["all", "a", "b", None], ["all", "c", "d"], ["all", "c"], ["all", "d", "a"], ["all"]]
+    find = lambda rows: related_terms(spark.createDataFrame([(r,) for r in rows], "terms array<string>"), 1, 5).collect()
+    got = {(r.term, r.rank): (r.related, r.n_sets, r.score) for r in find(rows)}
+    assert got == most_related([set(r) - {None} for r in rows], 1, 5)
+    assert got["b", 1][:2] == ("a", 2) and not any("all" in (term, v[0]) for (term, _), v in got.items())
+    # A row without terms is a set too: now not every set has "all".
+    assert {r.related for r in find([*rows, None, []]) if r.term == "all"} == {"a", "b", "c", "d"}
+    assert find([]) == [] == find([None, []])
+
+
 def test_key_terms(spark, tables, pieces, current):
     parents = {r.category_id: r.parent_id or r.category_id for r in spark.read.parquet(f"{tables}/ad_categories.parquet").collect()}
     shops, users = defaultdict(set), defaultdict(set)
