@@ -94,9 +94,13 @@ def _frequent(texts: DataFrame, n: int) -> np.ndarray:
         if counts.any():
             yield pa.record_batch({"part": np.arange(COUNTERS // part), "counts": pa.array([to_frame(n=c) for c in counts.reshape(-1, part)], pa.binary())})
 
-    def total(rows: pa.Table) -> pa.Table:
-        counts = sum(from_frames(rows["counts"].slice(k, 1))["n"].to_numpy() for k in range(len(rows)))
-        return pa.table({"part": rows["part"][:1], "total": [int(counts.sum())], "counts": pa.array([to_frame(n=counts)], pa.binary())})
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(part, np.int64)
+        for batch in batches:  # one row from each input task: never held together
+            of = batch["part"][:1]
+            for k in range(len(batch)):
+                counts += from_frames(pa.chunked_array([batch["counts"].slice(k, 1)]))["n"].to_numpy()
+        yield pa.record_batch({"part": of, "total": [int(counts.sum())], "counts": pa.array([to_frame(n=counts)], pa.binary())})
 
     summed = texts.mapInArrow(count, "part long, counts binary").groupBy("part").applyInArrow(total, "part long, total long, counts binary").checkpoint()
     usual = (summed.agg(F.sum("total")).first()[0] or 0) / COUNTERS
