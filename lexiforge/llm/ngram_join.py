@@ -173,8 +173,11 @@ def link_documents(docs: DataFrame, n: int = 5, percent: int = 75, id_column: st
     sizes, shared = _shared_keys(texts, alike, frequent, max(1, -(-total // BUCKET_BYTES)))
 
     # Of documents with the same set, the one with the smallest id stands for all.
-    twins = sizes.where("size > 0").groupBy("set_1", "set_2").agg(F.min("id").alias("one"))
-    twins = sizes.join(twins, ["set_1", "set_2"]).select("id", "one", "size", "need").distinct().checkpoint()
+    # Only sets with copies are looked up, from a stored table, so that Spark can split a set with very many.
+    worded = sizes.where("size > 0")
+    copied = worded.groupBy("set_1", "set_2").agg(F.min("id").alias("one"), F.count("*").alias("copies")).where("copies > 1")
+    twins = worded.join(copied.drop("copies").checkpoint(), ["set_1", "set_2"], "left")
+    twins = twins.select("id", F.coalesce("one", "id").alias("one"), "size", "need").distinct().checkpoint()
     singles = twins.where("id = one").groupBy("id").agg(F.max("size").alias("size"), F.min("need").alias("need"))
 
     # Only documents with enough shared keys can have a link.
