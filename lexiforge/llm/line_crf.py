@@ -87,6 +87,15 @@ def _features(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.hstack([own, around]), size, np.searchsorted(text[lines], np.arange(len(column) + 1))
 
 
+def _features_in_pieces(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same for many texts, read a piece at a time: what it takes besides the features stays small."""
+    pieces = slices(iter([pa.record_batch([texts], names=["text"])]), "text", PIECE_BYTES, PIECE_ROWS)
+    found = [_features(piece.column("text")) for piece in pieces]
+    lines = np.concatenate([np.zeros(1, np.int64), *(np.diff(first) for _, _, first in found)])
+    worded = [(features, size) for features, size, _ in found if len(size)] or [(np.zeros((0, 1), np.float32), np.zeros(0))]
+    return np.concatenate([f for f, _ in worded]), np.concatenate([s for _, s in worded]), np.cumsum(lines)
+
+
 def _marginals(scores: np.ndarray, stay: float, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Probability that each line is good, and that it has the label of the line before.
 
@@ -117,7 +126,7 @@ def _marginals(scores: np.ndarray, stay: float, first: np.ndarray) -> tuple[np.n
 
 def fit(texts: pa.Array, labels: np.ndarray, rounds: int = 150, decay: float = 1e-3) -> Model:
     """Maximum likelihood by Adam steps, with every line labelled as its document."""
-    features, size, first = _features(texts)
+    features, size, first = _features_in_pieces(texts)
     if not len(size) or len(set(labels.tolist())) < 2:
         return Model(np.zeros(1), 0.0)
     line_label = np.repeat(labels.astype(float), np.diff(first))

@@ -145,3 +145,12 @@ def test_classifier_separates_invented_junk():
     model = line_crf.fit(pa.array([clean, junk] * 20), np.array([1, 0] * 20))
     found = line_crf.score(pa.array([clean, junk, None, ""]), model, 0.5)
     assert found[0] > 0.9 > 0.1 > found[1] and list(found[2:]) == [0.5, 0.5]
+
+
+def test_features_do_not_depend_on_pieces(monkeypatch):
+    texts = pa.array(["One line.\nAnother one!\n\nx", None, "", " \n", "word word 12\n" * 50, "\u4e00\u4e8c ok", "last"])
+    whole = line_crf._features(texts)
+    for size in (1, 40, 1 << 20):
+        monkeypatch.setattr(line_crf, "PIECE_BYTES", size)
+        assert all(np.array_equal(a, b) for a, b in zip(whole, line_crf._features_in_pieces(texts), strict=True))
+    assert [x.shape for x in line_crf._features_in_pieces(texts[1:4])] == [(0, 1), (0,), (4,)]
