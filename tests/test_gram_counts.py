@@ -40,3 +40,8 @@ def test_no_gram_is_a_row_before_it_is_counted(spark, whole):
     text = "".join(texts).replace(",", "").replace(" ", "")
     every = Counter(text[i : i + k] for k in range(1, 5) for i in range(len(text) - k + 1))
     assert {r.gram: r.freq for r in run.counts.collect()} == every
+
+
+def test_grams_of_a_block_are_judged_where_they_were_counted(spark):
+    run = WordDiscovery(corpus(spark, random_texts(3, 20)), ["doc_id"], WordParams(max_len=4, min_count=2))
+    assert "Exchange" not in plan(run.freedom)
