@@ -11,6 +11,7 @@ from fractions import Fraction
 from itertools import permutations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -244,3 +245,10 @@ def test_placement_is_complete(spark, tables, block_bytes):
     assert all(r.n_blocks == len(r.block_ids) and r.n_chars == sum(blocks[b] for b in r.block_ids) for r in rows)
     if len(blocks) == max(blocks) + 1:  # no record longer than a block
         assert max(r.n_blocks for r in rows) - min(r.n_blocks for r in rows) <= 1
+
+
+def test_starts_of_texts_by_tile():
+    texts = [(7, "急ab𠀁c"), (3, ""), (7, "x"), (3, "abab"), (9, "\0a")]
+    batch = pa.record_batch({"_tile": [t for t, _ in texts], "_text": [text for _, text in texts]})
+    found = [(r["_tile"], r["_start"]) for part in segmentation._starts([batch]) for r in part.to_pylist()]
+    assert sorted(found) == sorted({(t, text[i : i + 2]) for t, text in texts for i in range(len(text) - 1)})
