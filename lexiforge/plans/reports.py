@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lexiforge.functions.text import ALLOWED_CLASS, clean_col, code_point_col, script_of_char, script_of_word
 from lexiforge.operators.blocking import collapse_copies
 from lexiforge.operators.discovery import WordDiscovery
-from lexiforge.operators.ngrams import SLOT, ngram_grams, record_grams
+from lexiforge.operators.ngrams import record_grams
 from lexiforge.params import WordParams
 from lexiforge.plans.ad_words import ad_discovery, discover_words, discover_words_global
 from lexiforge.session import tune
@@ -205,12 +205,9 @@ def corpus_quality_report(spark: SparkSession, tables_dir: str, block_bytes: int
 
 
 def approx_distinct_ngrams(spark: SparkSession, tables_dir: str, max_len: int = 8, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct grams per block and length."""
+    """Estimate of distinct grams per block and length, by marked hash slots."""
     wd = ad_discovery(spark, tables_dir, WordParams(max_len=max_len))
-    g = ngram_grams(wd.context, wd.groups, max_len)
-    return g.groupBy(SLOT, "block_id", F.length("gram").alias("k")).agg(
-        F.approx_count_distinct("gram", rsd).cast("long").alias("approx_distinct")
-    ).select("block_id", "k", "approx_distinct")
+    return wd.distinct(rsd).select("block_id", "k", F.col("n_grams").alias("approx_distinct"))
 
 
 def approx_frequent_ngrams(spark: SparkSession, tables_dir: str, max_len: int = 8, phi: float = 0.0001, eps: float = 0.00001) -> DataFrame:

@@ -45,3 +45,20 @@ def test_no_gram_is_a_row_before_it_is_counted(spark, whole):
 def test_grams_of_a_block_are_judged_where_they_were_counted(spark):
     run = WordDiscovery(corpus(spark, random_texts(3, 20)), ["doc_id"], WordParams(max_len=4, min_count=2))
     assert "Exchange" not in plan(run.freedom)
+
+
+def test_different_grams_are_counted_without_a_row_for_each(spark):
+    texts = random_texts(3, 20)
+    run = WordDiscovery(corpus(spark, texts), ["doc_id"], WordParams(max_len=4))
+    text = "".join(texts).replace(",", "").replace(" ", "")
+    want = {k: len({text[i : i + k] for i in range(len(text) - k + 1)}) for k in range(1, 5)}
+    exact, rough = run.distinct(), run.distinct(rsd=0.01)
+    assert {r.k: r.n_grams for r in exact.collect()} == want
+    assert all(abs(r.n_grams - want[r.k]) <= max(1, 0.01 * want[r.k]) for r in rough.collect())
+    assert "_chunk" not in plan(rough) and "gram#" not in plan(exact)
+
+
+def test_a_text_shorter_than_the_longest_gram(spark):
+    run = WordDiscovery(corpus(spark, ["ab", None]), ["doc_id"], WordParams(max_len=4))
+    for found in (run.distinct(), run.distinct(rsd=0.01)):
+        assert sorted((r.k, r.n_grams) for r in found.collect()) == [(1, 2), (2, 1)]
