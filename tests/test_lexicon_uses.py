@@ -252,3 +252,10 @@ def test_starts_of_texts_by_tile():
     batch = pa.record_batch({"_tile": [t for t, _ in texts], "_text": [text for _, text in texts]})
     found = [(r["_tile"], r["_start"]) for part in segmentation._starts([batch]) for r in part.to_pylist()]
     assert sorted(found) == sorted({(t, text[i : i + 2]) for t, text in texts for i in range(len(text) - 1)})
+
+
+def test_words_are_found_where_a_block_lies(spark):
+    run = WordDiscovery(corpus(spark, ["abab", "ab急", None]), ["doc_id"], WordParams(max_len=4))
+    words = spark.createDataFrame([("ab",), ("abab",), ("b急",), ("zz",)], "word string")
+    assert {r.word: r.n for r in run.uses(words).collect()} == {"ab": 3, "abab": 2, "b急": 1}
+    assert "_chunk" not in run.find(words)._jdf.queryExecution().toString()
