@@ -160,6 +160,14 @@ def test_spelling_of_copies(spark):
     assert set(map(tuple, got)) == {("82516", "8.25-16", 4), ("82516", "82516", 1), ("25", "25", 6)}
 
 
+def test_texts_with_null_characters_stay_apart(spark):
+    # Made up for the test: a null character also stands between texts while they are cut.
+    records = spark.createDataFrame([(1, "8\0.25\0", 1), (2, "\0", 1), (3, "25", 2)], "id long, text string, copies int")
+    words = spark.createDataFrame([("825",), ("25",)], "word string")
+    assert set(map(tuple, segmentation.spellings(records, words, ["id"]).collect())) == {("825", "8\0.25", 1), ("25", "25", 3)}
+    assert {r.id: r.segmented for r in segment(records, words, ["id"], "text").collect()} == {1: "8 \0 . 25 \0", 2: "\0", 3: "25"}
+
+
 def test_price_quartiles(spark, tables, pieces, current):
     prices = defaultdict(list)
     for post, ad in current.items():
