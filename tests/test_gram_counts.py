@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lexiforge.operators.discovery import WordDiscovery
@@ -27,6 +28,14 @@ def test_positions_count_as_often_as_they_occur():
     assert found == {g: 2 * f for g, f in every.items() if f >= 2}
 
 
+def test_only_cohesive_grams_leave_the_count():
+    text = "".join(random_texts(5, 60)).replace(",", "").replace(" ", "")
+    chars, every = np.frombuffer(f"\0{text}\0".encode("utf-16-le"), np.uint16), np.arange(1, len(text) + 1)
+    rows = lambda **limit: [row for part in count_grams(chars, every, None, 4, 2, splits=True, **limit) for row in pa.table(part).to_pylist()]
+    reached = [r for r in rows() if len(r["gram"]) > 1 and r["freq"] * len(text) / r["likeliest_split"] >= 2]
+    assert reached and rows(min_cohesion=2.0) == reached
+
+
 def test_records_are_cleaned_once(spark):
     run = WordDiscovery(corpus(spark, random_texts(3, 20)), ["doc_id"], WordParams(block_bytes=30))
     assert "regexp_replace" not in plan(run.pieces)
@@ -47,6 +56,13 @@ def test_grams_of_a_block_are_judged_where_they_were_counted(spark):
     assert "Exchange" not in plan(run.freedom)
 
 
+def test_candidates_are_the_same_after_all_frequent_grams_were_asked_for(spark):
+    runs = [WordDiscovery(corpus(spark, random_texts(3, 40)), ["doc_id"], WordParams(max_len=4, min_count=2, min_cohesion=2.0)) for _ in range(2)]
+    assert runs[0].frequent.count() > runs[0].candidates.count() > 0
+    found = [{(r.gram, r.freq, r.cohesion, r.left_entropy, r.right_entropy) for r in run.candidates.collect()} for run in runs]
+    assert found[0] == found[1]
+
+
 def test_different_grams_are_counted_without_a_row_for_each(spark):
     texts = random_texts(3, 20)
     run = WordDiscovery(corpus(spark, texts), ["doc_id"], WordParams(max_len=4))
